@@ -13,9 +13,10 @@ every earlier ``s``:
 
 Running sums and minima are prefix scans. They are computed inside each
 (name, chunk) and shifted by per-chunk offsets from a small chunk table, so a
-hot name is spread over its files instead of one task. Pairs are then an
-equi-join on (name, rank) (FIFO) or (name, depth, rank) (LIFO), which
-shuffles evenly; open starts are the Xs that the join leaves unmatched.
+hot name is spread over its files instead of one task. Each key (name, rank)
+(FIFO) or (name, depth, rank) (LIFO) then holds one start and at most one
+end, so pairs and open starts come from one grouped aggregate that shuffles
+evenly.
 """
 
 from __future__ import annotations
@@ -77,16 +78,15 @@ def _scan(events: DataFrame, carried: DataFrame | None) -> DataFrame:
             .withColumn("nx", F.col("x_off") + F.col("nx_loc")))
 
 
-def _fifo(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    xs = (scanned.filter(F.col("io") == "X")
-          .select("name", F.col("nx").alias("k"), F.col("ts").alias("x_time")))
-    ys = (scanned.filter((F.col("io") == "Y") & (F.col("s") >= F.col("lo")))
-          .select("name", (F.col("nx") - F.col("s") + F.col("lo")).alias("k"),
-                  F.col("ts").alias("y_time")))
-    return xs, ys
+def _fifo(scanned: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Starts and matched ends keyed by (name, k): k-th start, k-th matched end."""
+    live = scanned.filter((F.col("io") == "X") | (F.col("s") >= F.col("lo")))
+    k = F.when(F.col("io") == "X", F.col("nx")).otherwise(F.col("nx") - F.col("s") + F.col("lo"))
+    return live.withColumn("k", k), ["name", "k"]
 
 
-def _lifo(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _lifo(scanned: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Starts and matched ends keyed by (name, depth, k)."""
     depth = (F.when(F.col("io") == "X", F.col("s") - F.col("lo"))
              .otherwise(F.col("s") + 1 - F.col("lo")))
     live = (scanned.filter((F.col("io") == "X") | (F.col("s") >= F.col("lo")))
@@ -100,22 +100,39 @@ def _lifo(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = counts.withColumn("j_off", F.coalesce(F.sum("c_n").over(prev), F.lit(0)))
     live = (live.join(counts.select(*group, "j_off"), group)
             .withColumn("k", F.col("j_off") + F.col("j_loc")))
-    xs = live.filter(F.col("io") == "X").select("name", "depth", "k", F.col("ts").alias("x_time"))
-    ys = live.filter(F.col("io") == "Y").select("name", "depth", "k", F.col("ts").alias("y_time"))
-    return xs, ys
+    return live, ["name", "depth", "k"]
 
 
-def _match(events: DataFrame, policy: str, carried: DataFrame | None):
+def matched(events: DataFrame, policy: str = "fifo", carried: DataFrame | None = None) -> DataFrame:
+    """One row per start with its end, if any: name, x_time, y_time (null when open).
+
+    Each key holds exactly one start and at most one end, so a single
+    grouped aggregate (one shuffle on the key) replaces a self-join.
+    """
     scanned = _scan(events, carried)
     if policy == "fifo":
-        xs, ys = _fifo(scanned)
-        keys = ["name", "k"]
+        live, keys = _fifo(scanned)
     elif policy == "lifo":
-        xs, ys = _lifo(scanned)
-        keys = ["name", "depth", "k"]
+        live, keys = _lifo(scanned)
     else:
         raise ValueError(f"unknown pairing policy: {policy!r} (use 'fifo' or 'lifo')")
-    return xs, ys, keys
+    return (live.groupBy(*keys)
+            .agg(F.max(F.when(F.col("io") == "X", F.col("ts"))).alias("x_time"),
+                 F.max(F.when(F.col("io") == "Y", F.col("ts"))).alias("y_time"))
+            .select("name", "x_time", "y_time"))
+
+
+def pairs_of(match: DataFrame, min_ms: int = 0, max_ms: int = 0) -> DataFrame:
+    """Closed pairs of :func:`matched` with their duration, within bounds."""
+    pairs = (match.filter(F.col("y_time").isNotNull())
+             .select("name", "x_time", "y_time",
+                     duration_ms(F.col("x_time"), F.col("y_time")).alias("duration_ms")))
+    return filter_duration(pairs, min_ms, max_ms)
+
+
+def open_of(match: DataFrame) -> DataFrame:
+    """Starts of :func:`matched` that no end took."""
+    return match.filter(F.col("y_time").isNull()).select("name", "x_time")
 
 
 def pair_events(events: DataFrame, policy: str = "fifo", carried: DataFrame | None = None,
@@ -128,18 +145,13 @@ def pair_events(events: DataFrame, policy: str = "fifo", carried: DataFrame | No
     events. Bounds apply after pairing (inclusive, 0 disables each), so a
     rejected pair still used up its start.
     """
-    xs, ys, keys = _match(events, policy, carried)
-    pairs = (xs.join(ys, keys)
-             .select("name", "x_time", "y_time",
-                     duration_ms(F.col("x_time"), F.col("y_time")).alias("duration_ms")))
-    return filter_duration(pairs, min_ms, max_ms)
+    return pairs_of(matched(events, policy, carried), min_ms, max_ms)
 
 
 def open_starts(events: DataFrame, policy: str = "fifo",
                 carried: DataFrame | None = None) -> DataFrame:
     """Starts no end took: name, x_time (repeats kept)."""
-    xs, ys, keys = _match(events, policy, carried)
-    return xs.join(ys.select(*keys), keys, "left_anti").select("name", "x_time")
+    return open_of(matched(events, policy, carried))
 
 
 def filter_duration(pairs: DataFrame, min_ms: int = 0, max_ms: int = 0) -> DataFrame:

@@ -70,15 +70,36 @@ def _with_positions(rows: DataFrame) -> DataFrame:
 
 
 def _edge_rows(rows: DataFrame, seg: DataFrame) -> DataFrame:
-    """Samples at level 1 whose previous sample of the signal is exactly 0."""
+    """Samples at level 1 whose previous sample of the signal is exactly 0.
+
+    One pass over the windowed rows: candidates (level 1 after a 0 in the
+    file, or first in the file) are few, and only they meet the per-file
+    carry-in table.
+    """
     cand = rows.filter((F.col("level") == 1)
                        & (F.col("prev_in_file").isNull() | (F.col("prev_in_file") == 0)))
-    inner = cand.filter(F.col("prev_in_file").isNotNull())
-    first = (cand.filter(F.col("prev_in_file").isNull())
-             .join(seg.select(*SEGMENT_KEY, "carry_in"), SEGMENT_KEY)
-             .filter(F.col("carry_in") == 0)
-             .drop("carry_in"))
-    return inner.unionByName(first)
+    return (cand.join(seg.select(*SEGMENT_KEY, "carry_in"), SEGMENT_KEY, "left")
+            .filter(F.col("prev_in_file").isNotNull() | (F.col("carry_in") == 0))
+            .drop("carry_in"))
+
+
+def _carry_in(norm: DataFrame, initial: DataFrame | None) -> DataFrame:
+    """Per (signal, file): the level carried in from the previous file.
+
+    Built from the clean samples by a partial aggregate (last level per
+    file), then a ``lag`` over each signal's files, which are far fewer than
+    its samples.
+    """
+    seg = (norm.groupBy("signal", "file_mtime", "file_path")
+           .agg(F.max_by("level", "row_no").alias("last_level")))
+    by_signal = Window.partitionBy("signal").orderBy("file_mtime", "file_path")
+    seg = seg.withColumn("carry_in", F.lag("last_level").over(by_signal))
+    if initial is not None:
+        seg = (seg.join(initial.select("signal", F.col("level").alias("initial_level")),
+                        "signal", "left")
+               .withColumn("carry_in", F.coalesce("carry_in", "initial_level"))
+               .drop("initial_level"))
+    return seg.withColumn("carry_in", F.coalesce(F.col("carry_in"), F.lit(0)))
 
 
 def rising_edges(norm: DataFrame, initial: DataFrame | None = None) -> DataFrame:
@@ -90,9 +111,8 @@ def rising_edges(norm: DataFrame, initial: DataFrame | None = None) -> DataFrame
     is never an edge and blocks one on the next sample. Returns the edge
     samples with all of their columns.
     """
-    rows = _with_positions(norm)
-    seg = _segments(rows, initial)
-    return _edge_rows(rows, seg).drop("prev_in_file", "pos")
+    rows = norm.withColumn("prev_in_file", F.lag("level").over(_in_file_window()))
+    return _edge_rows(rows, _carry_in(norm, initial)).drop("prev_in_file")
 
 
 def debounced_edges(norm: DataFrame, n: int, initial: DataFrame | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from linewise.operators.signal_map import (
     pair_file_names,
     signal_sides,
 )
+from linewise.session import cut_lineage
 from linewise.tables import read_table
 
 # Runs of the two-run stack pairing are cut at this file modification time.
@@ -54,11 +55,15 @@ def detect_cycles(samples: DataFrame, signal_map: DataFrame, policy: str = "fifo
                   initial: DataFrame | None = None) -> DataFrame:
     """The detector: samples -> edges -> events -> pairs -> bounds.
 
+    The events (one row per edge and name, far fewer than the samples) are
+    checkpointed to the shared checkpoint folder: pairing reads them several
+    times, and a lost executor then replays only the pairing.
+
     ``policy`` 'fifo' pairs each end with the oldest open start of its name,
     'lifo' with the newest. ``carried`` (name, x_time) are open starts of an
     earlier run; ``initial`` (signal, level) the previous last levels.
     """
-    events = signal_events(samples, signal_map, debounce_n, initial)
+    events = cut_lineage(signal_events(samples, signal_map, debounce_n, initial))
     return pairing.pair_events(events, policy, carried, min_ms, max_ms)
 
 
@@ -77,7 +82,7 @@ def two_run_lifo_latest(samples: DataFrame, signal_map: DataFrame, carried: Data
     run on across the cut. Each run starts from one open start per name (the
     newest), and only the newest survivor of run 1 reaches run 2.
     """
-    events = signal_events(samples, signal_map)
+    events = cut_lineage(signal_events(samples, signal_map))
     cut_ts = F.lit(cut).cast("timestamp")
     first = events.filter(F.col("file_mtime") < cut_ts)
     second = events.filter(F.col("file_mtime") >= cut_ts)
@@ -131,7 +136,7 @@ def cycle_times_lifo_latest(spark: SparkSession, tables_dir: str,
 def open_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Starts still open after FIFO pairing of all samples."""
     samples, smap = _tables(spark, tables_dir)
-    return pairing.open_starts(signal_events(samples, smap), "fifo")
+    return pairing.open_starts(cut_lineage(signal_events(samples, smap)), "fifo")
 
 
 def open_start_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
