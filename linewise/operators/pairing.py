@@ -32,13 +32,30 @@ IN_CHUNK_ORDER = ["ts", "io_order", "signal", "row_no"]
 PAIR_COLUMNS = ["name", "x_time", "y_time", "duration_ms"]
 
 
+ORIGIN = ["file_mtime", "file_path", "signal", "row_no"]
+
+
 def carried_events(carried: DataFrame) -> DataFrame:
-    """Open starts of an earlier run (name, x_time) as events that come first."""
+    """Open starts of an earlier run as events queued before this run's own.
+
+    ``carried`` has name and x_time. When it also carries the origin of each
+    start (file_mtime, file_path, signal, row_no, as :func:`open_with_origin`
+    gives), the starts keep their original queue order; starts without an
+    origin (an imported snapshot) come first, in time order.
+    """
+    cols = set(carried.columns)
+
+    def origin(c: str, kind: str, default):
+        return (F.coalesce(F.col(c).cast(kind), F.lit(default).cast(kind)) if c in cols
+                else F.lit(default).cast(kind)).alias(c)
+
     return (carried.filter(F.col("x_time").isNotNull())
             .select("name", F.lit("X").alias("io"), F.col("x_time").alias("ts"),
-                    F.lit("").alias("signal"), F.lit("").alias("file_path"),
-                    F.lit(None).cast("int").alias("row_no"),
-                    F.lit(None).cast("timestamp").alias("file_mtime"),
+                    origin("signal", "string", ""), origin("file_path", "string", ""),
+                    (F.col("row_no").cast("int") if "row_no" in cols
+                     else F.lit(None).cast("int")).alias("row_no"),
+                    (F.col("file_mtime").cast("timestamp") if "file_mtime" in cols
+                     else F.lit(None).cast("timestamp")).alias("file_mtime"),
                     F.lit(0).alias("chunk_kind")))
 
 
@@ -116,10 +133,12 @@ def matched(events: DataFrame, policy: str = "fifo", carried: DataFrame | None =
         live, keys = _lifo(scanned)
     else:
         raise ValueError(f"unknown pairing policy: {policy!r} (use 'fifo' or 'lifo')")
+    x_origin = F.struct(*[F.col(c) for c in ORIGIN])
     return (live.groupBy(*keys)
             .agg(F.max(F.when(F.col("io") == "X", F.col("ts"))).alias("x_time"),
-                 F.max(F.when(F.col("io") == "Y", F.col("ts"))).alias("y_time"))
-            .select("name", "x_time", "y_time"))
+                 F.max(F.when(F.col("io") == "Y", F.col("ts"))).alias("y_time"),
+                 F.max(F.when(F.col("io") == "X", x_origin)).alias("x_origin"))
+            .select("name", "x_time", "y_time", "x_origin"))
 
 
 def pairs_of(match: DataFrame, min_ms: int = 0, max_ms: int = 0) -> DataFrame:
@@ -135,6 +154,12 @@ def open_of(match: DataFrame) -> DataFrame:
     return match.filter(F.col("y_time").isNull()).select("name", "x_time")
 
 
+def open_with_origin(match: DataFrame) -> DataFrame:
+    """Open starts with their origin, to carry into the next run in queue order."""
+    return (match.filter(F.col("y_time").isNull())
+            .select("name", "x_time", *[F.col("x_origin")[c].alias(c) for c in ORIGIN]))
+
+
 def pair_events(events: DataFrame, policy: str = "fifo", carried: DataFrame | None = None,
                 min_ms: int = 0, max_ms: int = 0) -> DataFrame:
     """Start-to-end pairs per name: name, x_time, y_time, duration_ms.

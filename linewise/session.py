@@ -70,11 +70,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame to the shared checkpoint folder.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise a DataFrame as a Parquet table in the shared checkpoint folder.
 
-    Used between stages whose lineage would otherwise be recomputed (and
-    would make a lost executor replay the whole job).
+    Used where a small intermediate (such as the events of the detector) is
+    read by several branches: the branches then share one computation, and a
+    lost executor replays only the work after this point. Writing the table
+    is one job, where an RDD checkpoint would compute the data twice.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, purpose)}/data.parquet"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
