@@ -8,7 +8,7 @@ days of at most two values vanish.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LOWER = 0.01
@@ -33,12 +33,16 @@ def trim_daily_quantiles(df: DataFrame, keys: list[str], ts: str, value: str,
                          lower: float = DEFAULT_LOWER, upper: float = DEFAULT_UPPER) -> DataFrame:
     """Rows strictly inside their day's exact quantile bounds.
 
-    One array ``percentile`` per (key, day) window gives both bounds in a
-    single pass and a single shuffle; the rows never leave their group.
+    One array ``percentile`` per (key, day) gives both bounds. It is a
+    partial aggregate (value counts merge map-side), so a hot day costs
+    memory per distinct value rather than per row; the bounds are joined
+    back to the rows on (key, day), where adaptive execution can split a
+    skewed key.
     """
-    group = Window.partitionBy(*keys, "day")
-    q = F.percentile(F.col(value), F.array(F.lit(lower), F.lit(upper))).over(group)
-    return (_days(df, keys, ts, value).withColumn("_q", q)
+    days = _days(df, keys, ts, value)
+    q = F.percentile(F.col(value), F.array(F.lit(lower), F.lit(upper)))
+    bounds = days.groupBy(*keys, "day").agg(q.alias("_q"))
+    return (days.join(bounds, [*keys, "day"])
             .filter((F.col(value) > F.col("_q")[0]) & (F.col(value) < F.col("_q")[1]))
             .drop("_q", "day"))
 
