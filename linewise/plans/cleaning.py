@@ -39,3 +39,22 @@ def daily_trim_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trim_daily_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily trimming with sketch-based percentiles, for very long series."""
     return trimmed_series(read_table(spark, tables_dir, "legacy_cycles"), approx=True)
+
+
+def daily_summary(series: DataFrame) -> DataFrame:
+    """Per name and day of a (name, time, value) series: n, median, p95.
+
+    Percentiles are exact and linear, computed as partial aggregates.
+    """
+    q = F.percentile(F.col("value"), F.array(F.lit(0.5), F.lit(0.95)))
+    return (series.groupBy("name", F.to_date("time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+            .select("name", "day", "n", F.col("_q")[0].alias("median_ms"),
+                    F.col("_q")[1].alias("p95_ms")))
+
+
+def cycle_time_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily line report: per cycle name and day, the trimmed cycle count,
+    median and 95th percentile duration (outliers removed as in
+    :func:`clean_cycle_times`)."""
+    return daily_summary(trimmed_series(read_table(spark, tables_dir, "legacy_cycles")))
