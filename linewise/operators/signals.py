@@ -83,15 +83,18 @@ def _edge_rows(rows: DataFrame, seg: DataFrame) -> DataFrame:
             .drop("carry_in"))
 
 
-def _carry_in(norm: DataFrame, initial: DataFrame | None) -> DataFrame:
+def _carry_in(levels: DataFrame, initial: DataFrame | None) -> DataFrame:
     """Per (signal, file): the level carried in from the previous file.
 
-    Built from the clean samples by a partial aggregate (last level per
-    file), then a ``lag`` over each signal's files, which are far fewer than
-    its samples.
+    ``levels`` is any sample table with signal, file_mtime, file_path, row_no
+    and level (repeated rows are exact copies, so they may still be there).
+    A partial aggregate (last level per file, combined map-side) shrinks it
+    to one row per (signal, file) before its shuffle; a ``lag`` over each
+    signal's files, far fewer than its samples, then carries the level.
     """
-    seg = (norm.groupBy("signal", "file_mtime", "file_path")
-           .agg(F.max_by("level", "row_no").alias("last_level")))
+    seg = (levels.groupBy("signal", "file_mtime", "file_path")
+           .agg(F.max_by(F.coalesce(F.col("level"), F.lit(0)).cast("tinyint"), "row_no")
+                .alias("last_level")))
     by_signal = Window.partitionBy("signal").orderBy("file_mtime", "file_path")
     seg = seg.withColumn("carry_in", F.lag("last_level").over(by_signal))
     if initial is not None:
@@ -102,7 +105,8 @@ def _carry_in(norm: DataFrame, initial: DataFrame | None) -> DataFrame:
     return seg.withColumn("carry_in", F.coalesce(F.col("carry_in"), F.lit(0)))
 
 
-def rising_edges(norm: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+def rising_edges(norm: DataFrame, initial: DataFrame | None = None,
+                 raw: DataFrame | None = None) -> DataFrame:
     """Every 0-to-1 transition of every signal.
 
     ``norm`` is the output of :func:`normalize_signals`. The level before a
@@ -110,9 +114,14 @@ def rising_edges(norm: DataFrame, initial: DataFrame | None = None) -> DataFrame
     previous run's last levels) or 0, so a leading 1 is an edge. A level of 2
     is never an edge and blocks one on the next sample. Returns the edge
     samples with all of their columns.
+
+    Pass the samples ``norm`` was built from as ``raw`` to build the
+    per-file carry-in from them: its partial aggregate then runs before any
+    shuffle instead of re-shuffling the samples.
     """
     rows = norm.withColumn("prev_in_file", F.lag("level").over(_in_file_window()))
-    return _edge_rows(rows, _carry_in(norm, initial)).drop("prev_in_file")
+    seg = _carry_in(raw if raw is not None else norm, initial)
+    return _edge_rows(rows, seg).drop("prev_in_file")
 
 
 def debounced_edges(norm: DataFrame, n: int, initial: DataFrame | None = None) -> DataFrame:

@@ -43,9 +43,10 @@ def signal_events(samples: DataFrame, signal_map: DataFrame, debounce_n: int = 1
                   initial: DataFrame | None = None) -> DataFrame:
     """X/Y events of every cycle name from raw samples."""
     sides = signal_sides(signal_map)
-    norm = signals.normalize_signals(mapped_samples(samples, signal_map))
+    mapped = mapped_samples(samples, signal_map)
+    norm = signals.normalize_signals(mapped)
     edges = (signals.debounced_edges(norm, debounce_n, initial) if debounce_n > 1
-             else signals.rising_edges(norm, initial))
+             else signals.rising_edges(norm, initial, raw=mapped))
     return edges_to_events(edges, sides)
 
 
@@ -147,7 +148,8 @@ def open_start_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rising_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every 0-to-1 transition of every logged signal."""
     samples = read_table(spark, tables_dir, "signal_samples")
-    return signals.edge_report(signals.rising_edges(signals.normalize_signals(samples)))
+    norm = signals.normalize_signals(samples)
+    return signals.edge_report(signals.rising_edges(norm, raw=samples))
 
 
 def debounced_edges(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
@@ -183,7 +185,7 @@ def latest_open_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signal_edge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rising edges per signal and day."""
     samples = read_table(spark, tables_dir, "signal_samples")
-    edges = signals.rising_edges(signals.normalize_signals(samples))
+    edges = signals.rising_edges(signals.normalize_signals(samples), raw=samples)
     return signals.signal_edge_counts(edges)
 
 
