@@ -21,23 +21,35 @@ SAMPLE_KEY = ["file_path", "row_no", "signal"]
 SEGMENT_KEY = ["signal", "file_path"]
 
 
-def normalize_signals(samples: DataFrame) -> DataFrame:
+def normalize_signals(samples: DataFrame, parse_time: bool = True) -> DataFrame:
     """One clean row per (file_path, row_no, signal).
 
     Repeated rows collapse (the input promises copies only), the time text is
     parsed zone-less (null when unreadable) and a null level reads as 0. Other
     levels, such as 2, are kept. The rows come out hash-partitioned by
     (signal, file_path), which the edge windows below reuse without a second
-    shuffle.
+    shuffle. With ``parse_time=False`` the raw ``time_text`` is kept instead
+    of ``ts``; the edge operators then parse only the edge rows.
     """
-    return (samples
+    cols = ["device_id", "file_path", "file_mtime", "row_no", "signal", "time_text", "level"]
+    # Repeated (file_path, row_no, signal) rows are exact copies, so a plain
+    # distinct removes them with a hash aggregate; keeping the first of each
+    # key instead would force a sort-based aggregate over text columns.
+    time = parse_time_text(F.col("time_text")).alias("ts") if parse_time else F.col("time_text")
+    return (samples.select(*cols)
             .repartition(*[F.col(c) for c in SEGMENT_KEY])
-            .dropDuplicates(SAMPLE_KEY)
-            .select("device_id", "file_path", "file_mtime", "row_no", "signal",
-                    parse_time_text(F.col("time_text")).alias("ts"),
+            .distinct()
+            .select("device_id", "file_path", "file_mtime", "row_no", "signal", time,
                     F.coalesce(F.col("level"), F.lit(0)).cast("tinyint").alias("level")))
 
 
+def _with_ts(edges: DataFrame) -> DataFrame:
+    """Parse the time of edge rows that still carry their raw time text."""
+    if "ts" in edges.columns:
+        return edges
+    return edges.withColumn("ts", parse_time_text(F.col("time_text"))).drop("time_text")
+
+
 def _in_file_window() -> Window:
     return Window.partitionBy(*SEGMENT_KEY).orderBy("row_no")
 
@@ -121,7 +133,7 @@ def rising_edges(norm: DataFrame, initial: DataFrame | None = None,
     """
     rows = norm.withColumn("prev_in_file", F.lag("level").over(_in_file_window()))
     seg = _carry_in(raw if raw is not None else norm, initial)
-    return _edge_rows(rows, seg).drop("prev_in_file")
+    return _with_ts(_edge_rows(rows, seg).drop("prev_in_file"))
 
 
 def debounced_edges(norm: DataFrame, n: int, initial: DataFrame | None = None) -> DataFrame:
@@ -167,7 +179,7 @@ def debounced_edges(norm: DataFrame, n: int, initial: DataFrame | None = None) -
             .filter(F.col("run_after") >= F.lit(n) - F.col("rows_ahead"))
             .drop("run_after"))
     kept = edges.filter(held_in_file).unionByName(tail)
-    return kept.drop("prev_in_file", "pos", "ones_ahead", "rows_ahead")
+    return _with_ts(kept.drop("prev_in_file", "pos", "ones_ahead", "rows_ahead"))
 
 
 def edge_report(edges: DataFrame) -> DataFrame:

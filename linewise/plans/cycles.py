@@ -44,7 +44,7 @@ def signal_events(samples: DataFrame, signal_map: DataFrame, debounce_n: int = 1
     """X/Y events of every cycle name from raw samples."""
     sides = signal_sides(signal_map)
     mapped = mapped_samples(samples, signal_map)
-    norm = signals.normalize_signals(mapped)
+    norm = signals.normalize_signals(mapped, parse_time=False)
     edges = (signals.debounced_edges(norm, debounce_n, initial) if debounce_n > 1
              else signals.rising_edges(norm, initial, raw=mapped))
     return edges_to_events(edges, sides)
@@ -148,14 +148,15 @@ def open_start_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rising_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every 0-to-1 transition of every logged signal."""
     samples = read_table(spark, tables_dir, "signal_samples")
-    norm = signals.normalize_signals(samples)
+    norm = signals.normalize_signals(samples, parse_time=False)
     return signals.edge_report(signals.rising_edges(norm, raw=samples))
 
 
 def debounced_edges(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Rising edges that hold at 1 for n samples."""
     samples = read_table(spark, tables_dir, "signal_samples")
-    return signals.edge_report(signals.debounced_edges(signals.normalize_signals(samples), n))
+    norm = signals.normalize_signals(samples, parse_time=False)
+    return signals.edge_report(signals.debounced_edges(norm, n))
 
 
 def signal_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +186,7 @@ def latest_open_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signal_edge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rising edges per signal and day."""
     samples = read_table(spark, tables_dir, "signal_samples")
-    edges = signals.rising_edges(signals.normalize_signals(samples), raw=samples)
+    edges = signals.rising_edges(signals.normalize_signals(samples, parse_time=False), raw=samples)
     return signals.signal_edge_counts(edges)
 
 
