@@ -29,6 +29,18 @@ def as_number(df: DataFrame, column: str) -> Column:
     return F.when(~F.isnan(v), v)
 
 
+def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with a value in every listed column (NaN counts as missing)."""
+    cond = F.lit(True)
+    for c in columns:
+        col = F.col(f"`{c}`")
+        missing = col.isNull()
+        if dict(df.dtypes)[c] in ("double", "float"):
+            missing = missing | F.isnan(col)
+        cond = cond & ~missing
+    return df.filter(cond)
+
+
 def clean_rows(df: DataFrame, x_cols: list[str], y_cols: list[str]) -> DataFrame:
     """Rows with a number in every key and target column; others dropped.
 
