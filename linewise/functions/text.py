@@ -69,13 +69,27 @@ def value_text(col: Column, data_type: str) -> Column:
 
 
 def shortest_decimal_text(value: Column) -> Column:
-    """Shortest decimal text that reads back as the same double, no '.0'.
+    """Shortest plain decimal text that reads back as the same double.
 
-    Spark's double-to-string cast already gives the shortest round-trip
-    digits; only the '.0' of whole numbers and exponent forms need care.
+    Spark's double-to-string cast gives the shortest round-trip digits,
+    switching to 'd.dddE±n' outside [1e-3, 1e7); those are expanded back to
+    plain notation by moving the decimal point. Whole numbers lose '.0'.
     """
     s = value.cast("string")
-    plain = F.when(F.abs(value) >= 1e7, F.format_string("%.0f", value))
-    small = F.when((F.abs(value) < 1e-3) & (value != 0), s)
-    base = F.coalesce(plain, small, s)
-    return F.when(value.isNull(), None).otherwise(F.regexp_replace(base, r"\.0$", ""))
+    sign = F.regexp_extract(s, r"^(-?)", 1)
+    int_part = F.regexp_extract(s, r"^-?(\d+)", 1)
+    frac = F.regexp_extract(s, r"^-?\d+\.(\d+)", 1)
+    exp = F.coalesce(F.regexp_extract(s, r"E(-?\d+)$", 1).try_cast("int"), F.lit(0))
+    digits = F.concat(int_part, frac)
+    point = F.length(int_part) + exp
+    n = F.length(digits)
+    plain = (F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
+             .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
+                                 F.substring(digits, point + 1, n))))
+    # Drop trailing fraction zeros and a bare point, and leading integer zeros.
+    plain = F.regexp_replace(plain, r"(\.\d*?)0+$", "$1")
+    plain = F.regexp_replace(plain, r"\.$", "")
+    plain = F.regexp_replace(plain, r"^0+(\d)", "$1")
+    text = F.concat(sign, plain)
+    return F.when(value.isNull(), None).when(F.isnan(value), F.lit("NaN")).otherwise(text)

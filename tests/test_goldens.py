@@ -274,9 +274,10 @@ def test_expressions(spark):
     parsed = [r.ts for r in times.select(parse_time_text(F.col("t")).alias("ts")).collect()]
     assert parsed[0] == dt.datetime(2026, 3, 5, 13, 8, 22, 695000)
     assert parsed[1] == dt.datetime(2026, 3, 5, 13, 8) and parsed[2:] == [None] * 4
-    dec = spark.createDataFrame([(0.07,), (0.1,), (0.0,), (12.0,)], "v double")
+    dec = spark.createDataFrame([(0.07,), (0.1,), (0.0,), (12.0,), (0.0005,), (1.5e-7,), (12345678.5,),
+                                 (-3.0,), (1e20,)], "v double")
     assert [r.s for r in dec.select(shortest_decimal_text(F.col("v")).alias("s")).collect()] == \
-        ["0.07", "0.1", "0", "12"]
+        ["0.07", "0.1", "0", "12", "0.0005", "0.00000015", "12345678.5", "-3", "100000000000000000000"]
 
 
 def test_duration_truncates(spark):
