@@ -171,15 +171,18 @@ def debounced_edges(norm: DataFrame, n: int, initial: DataFrame | None = None) -
             F.coalesce(acc["open"] & h["all_ones"], F.lit(False)).alias("open")),
     )["run"]
     seg_next = seg_next.select(*SEGMENT_KEY, "carry_in", run_after.alias("run_after"))
-    edges = _edge_rows(rows, seg_next)
-    held_in_file = (F.col("ones_ahead") == n)
-    near_end = (F.col("rows_ahead") < n) & (F.col("ones_ahead") == F.col("rows_ahead"))
-    tail = (edges.filter(near_end)
-            .join(seg_next.select(*SEGMENT_KEY, "run_after"), SEGMENT_KEY)
-            .filter(F.col("run_after") >= F.lit(n) - F.col("rows_ahead"))
-            .drop("run_after"))
-    kept = edges.filter(held_in_file).unionByName(tail)
-    return _with_ts(kept.drop("prev_in_file", "pos", "ones_ahead", "rows_ahead"))
+    # One pass over the candidates: level 1 after a 0 (or first in its file),
+    # and still 1 for the rest of the file's look-ahead; one join brings the
+    # level carried in and the run of 1s at the start of the next files.
+    cand = rows.filter((F.col("level") == 1)
+                       & (F.col("prev_in_file").isNull() | (F.col("prev_in_file") == 0))
+                       & (F.col("ones_ahead") == F.col("rows_ahead")))
+    kept = (cand.join(seg_next, SEGMENT_KEY, "left")
+            .filter(F.col("prev_in_file").isNotNull() | (F.col("carry_in") == 0))
+            .filter((F.col("rows_ahead") == n)
+                    | (F.col("run_after") >= F.lit(n) - F.col("rows_ahead"))))
+    return _with_ts(kept.drop("prev_in_file", "pos", "ones_ahead", "rows_ahead",
+                              "carry_in", "run_after"))
 
 
 def edge_report(edges: DataFrame) -> DataFrame:
