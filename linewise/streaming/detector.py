@@ -20,6 +20,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,37 @@ def event_stream(edges: DataFrame, signal_map: DataFrame) -> DataFrame:
                     F.lit(0).cast("bigint").alias("run")))
 
 
+def match_sequence(opened: list[int], io: np.ndarray, t: np.ndarray, policy: str):
+    """Pair one name's ordered events after the already open starts.
+
+    Vectorized with the same prefix-sum rules as the batch pairing: with
+    ``s`` the running sum (+1 start, -1 end) and ``lo`` the least of 0 and
+    every earlier ``s``, an end is matched iff ``s >= lo``; FIFO keys starts
+    and matched ends by rank, LIFO by (depth, rank at that depth). Returns
+    (pairs as (x, y) arrays, starts still open in queue order).
+    """
+    io_all = np.concatenate([np.ones(len(opened), dtype=bool), io == "X"])
+    t_all = np.concatenate([np.asarray(opened, dtype="int64"), t.astype("int64")])
+    d = np.where(io_all, 1, -1)
+    s = np.cumsum(d)
+    lo = np.minimum.accumulate(np.concatenate([[0], s]))[:-1]
+    lo = np.minimum(lo, 0)
+    nx = np.cumsum(io_all)
+    live = io_all | (s >= lo)
+    frame = pd.DataFrame({"x": io_all, "t": t_all, "s": s, "lo": lo, "nx": nx, "pos": np.arange(len(t_all))})[live]
+    if policy == "fifo":
+        frame["k"] = np.where(frame.x, frame.nx, frame.nx - frame.s + frame.lo)
+        keys = ["k"]
+    else:
+        frame["depth"] = np.where(frame.x, frame.s - frame.lo, frame.s + 1 - frame.lo)
+        frame["k"] = frame.groupby(["depth", "x"]).cumcount()
+        keys = ["depth", "k"]
+    xs, ys = frame[frame.x], frame[~frame.x]
+    pairs = xs.merge(ys, on=keys, suffixes=("_x", "_y"))
+    still = xs[~xs.set_index(keys).index.isin(ys.set_index(keys).index)].sort_values("pos")
+    return pairs["t_x"].to_numpy(), pairs["t_y"].to_numpy(), [int(v) for v in still["t"]]
+
+
 def _pairing_fn(policy: str, latest_only: bool):
     def pair_group(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(chunks), ignore_index=True)
@@ -104,18 +136,17 @@ def _pairing_fn(policy: str, latest_only: bool):
         else:
             opened, last_run = [], -1
         xs, ys = [], []
-        for run, io, t in zip(pdf["run"].to_numpy(), pdf["io"].to_numpy(), pdf["ts_micros"].to_numpy()):
-            if latest_only and run != last_run and last_run >= 0 and len(opened) > 1:
+        for run, part in pdf.groupby("run", sort=True):
+            if latest_only and last_run >= 0 and run != last_run and len(opened) > 1:
                 opened = [max(opened)]
             last_run = int(run)
-            if io == "X":
-                opened.append(int(t))
-            elif opened:
-                x = opened.pop(0) if policy == "fifo" else opened.pop()
-                xs.append(x)
-                ys.append(int(t))
+            x, y, opened = match_sequence(opened, part["io"].to_numpy(), part["ts_micros"].to_numpy(), policy)
+            xs.append(x)
+            ys.append(y)
         state.update((opened, last_run))
-        yield pd.DataFrame({"name": [key[0]] * len(xs), "x_micros": xs, "y_micros": ys})
+        x_all = np.concatenate(xs) if xs else np.array([], dtype="int64")
+        y_all = np.concatenate(ys) if ys else np.array([], dtype="int64")
+        yield pd.DataFrame({"name": [key[0]] * len(x_all), "x_micros": x_all, "y_micros": y_all})
     return pair_group
 
 
