@@ -1,8 +1,8 @@
 """Cycle-time jobs: PLC signal samples to start/end pairs and their reports.
 
-Each ``*_job``-style function takes ``(spark, tables_dir)`` and reads the
-named Parquet tables in that folder; the building blocks below take and
-return DataFrames and can be used on any source.
+The functions under "jobs on tables" take ``(spark, tables_dir)`` and read
+the named Parquet tables in that folder; the building blocks above them take
+and return DataFrames and can be used on any source.
 """
 
 from __future__ import annotations
