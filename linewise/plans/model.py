@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linewise.functions.text import shortest_decimal_text
 from linewise.operators import condfreq, profiling
 from linewise.operators.ranking import global_rank
+from linewise.session import cut_lineage
 from linewise.tables import read_table
 
 SETTING = "k02_b_s2_p1_weld_tempset_zone1_val"
@@ -94,9 +95,13 @@ def train_test_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_S
 
 
 def holdout_predictions(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fit on the training pieces, predict the gap class of test pieces."""
+    """Fit on the training pieces, predict the gap class of test pieces.
+
+    The split is recorded as a table in the checkpoint folder first, so the
+    fit and the scoring read the very same assignment.
+    """
     df = _measurements(spark, tables_dir)
-    split = split_units(df, "work_id", seed=seed)
+    split = cut_lineage(split_units(df, "work_id", seed=seed), "split")
     rows = df.join(split, "work_id")
     train = rows.filter(F.col("split") == "train")
     model = condfreq.fit(train, [SETTING], [GAP])

@@ -95,3 +95,13 @@ def test_trimmed_series_written_per_name(spark):
     assert sorted(d for d in os.listdir(out) if d.startswith("name=")) == ["name=A", "name=B"]
     back = spark.read.option("header", True).option("encoding", "windows-31j").csv(out)
     assert sorted(r.value for r in back.select(F.col("value").cast("int").alias("value")).collect()) == [10, 20]
+
+
+def test_extract_export_single_utf8_file(spark, sf001):
+    from linewise.plans import extracts
+    path = os.path.join(new_dir(), "makers.csv")
+    df = extracts.maker_extract(spark, sf001, out_path=path)
+    with open(path, encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "MakerCode,MakerName,pages"
+    assert len(lines) == df.count() + 1
