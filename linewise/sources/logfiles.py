@@ -152,7 +152,7 @@ def signal_rows(files: DataFrame, root_uri: str, signals: DataFrame | None,
         F.inline(F.arrays_zip(F.col("header").alias("signal"), F.col("cells").alias("value"))))
     cells = cells.filter((F.col("signal") != TIME_COLUMN) & F.col("signal").isNotNull())
     if signals is not None:
-        cells = cells.join(F.broadcast(signals.select("signal").distinct()), "signal", "left_semi")
+        cells = cells.join(signals.select("signal"), "signal", "left_semi")
     return cells.select(
         "file_path", "file_mtime", F.col("row_no").cast("int"), "time_text", "signal",
         F.nullif(F.col("value"), F.lit("")).try_cast("tinyint").alias("level"))

@@ -89,7 +89,7 @@ def edge_stream(spark: SparkSession, root: str, signal_map: DataFrame | None = N
 def event_stream(edges: DataFrame, signal_map: DataFrame) -> DataFrame:
     """X/Y events of streamed edges (a stateless join with the static map)."""
     timed = edges.filter(F.col("ts").isNotNull())
-    return (timed.join(F.broadcast(signal_sides(signal_map)), "signal")
+    return (timed.join(signal_sides(signal_map), "signal")
             .select("name", "io", "ts", "signal", "file_path", "row_no", "file_mtime", "arrived",
                     F.lit(0).cast("bigint").alias("run")))
 
