@@ -228,3 +228,34 @@ def detector_runs(spark: SparkSession, root: str, signal_map: DataFrame, work: s
         stream = stream.unionByName(
             spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT).parquet(f"{work}/carried"))
     run_available(pair_stream(stream, policy, latest_only), f"{work}/pairs", f"{work}/chk_pairs")
+
+
+def edge_count_stream(spark: SparkSession, edges_dir: str, out_dir: str, checkpoint: str) -> None:
+    """Keep a table of rising edges per signal and day current.
+
+    Reads the streamed edges folder and, per micro-batch, replaces the
+    per-(signal, day) counts table with the running totals held in the
+    aggregation state (complete output mode), so between batches the table
+    reflects every file seen so far.
+    """
+    schema = spark.read.parquet(edges_dir).schema
+    edges = spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT).parquet(edges_dir)
+    counts = (edges.groupBy("signal", F.to_date("ts").alias("day"))
+              .agg(F.count(F.lit(1)).alias("n_edges")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:08d}")
+
+    q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest published counts table of :func:`edge_count_stream`."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = sorted(st.getPath().toString() for st in fs.listStatus(p)
+                     if st.getPath().getName().startswith("batch="))
+    return spark.read.parquet(batches[-1])
