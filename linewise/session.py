@@ -35,12 +35,14 @@ def build_session(master: str | None = None, app_name: str = "linewise",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings the jobs need to an existing session."""
-    for key in ("spark.sql.legacy.javaCharsets",):
-        try:
-            spark.conf.set(key, DEFAULT_CONF[key])
-        except Exception:  # static in some deployments; then it was set at start
-            pass
+    """Apply the runtime SQL settings the jobs need to an existing session.
+
+    Decoding and encoding CP932 / Shift-JIS needs Java charset names, which
+    Spark accepts only with ``spark.sql.legacy.javaCharsets``; the readers
+    and writers call this on the session they are given.
+    """
+    if spark.conf.get("spark.sql.legacy.javaCharsets", "false") != "true":
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     return spark
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linewise.session import prepare
 from linewise.sources.sinks import java_charset
 
 LOG_ENCODING = "CP932"
@@ -83,7 +84,8 @@ def recent_files(files: DataFrame, days: int, now: dt.datetime, path_col: str =
         return files
     digits = F.regexp_extract(F.col(path_col), r"(\d{8})", 1)
     day = F.try_to_timestamp(F.when(digits != "", digits), F.lit("yyyyMMdd")).cast("timestamp_ntz")
-    since = F.lit((now - dt.timedelta(days=days)).replace(tzinfo=None)).cast("timestamp_ntz")
+    since_text = (now - dt.timedelta(days=days)).replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S")
+    since = F.lit(since_text).cast("timestamp_ntz")     # zone-less, whatever the session zone
     return files.filter(day.isNotNull() & (day >= since))
 
 
@@ -127,6 +129,7 @@ def signal_rows(files: DataFrame, root_uri: str, signals: DataFrame | None,
     only). ``signals`` (one ``signal`` column) restricts the output to those
     signals; a file lacking one simply yields none for it.
     """
+    prepare(files.sparkSession)
     base = root_uri.rstrip("/") + "/"
     lines = _lines(F.col("content"), encoding)
     per_file = files.select(
@@ -191,6 +194,7 @@ def scan_pair_files(spark: SparkSession, pair_dir: str, encoding: str = LOG_ENCO
     mixes in.
     """
     from linewise.functions.times import parse_time_text
+    prepare(spark)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("X_TIME", "Y_TIME", "DURATION_MS")])
     df = (spark.read.option("header", True).option("encoding", java_charset(encoding))
           .option("pathGlobFilter", "*.csv").schema(schema).csv(pair_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from linewise.functions.text import pair_file_name
 from linewise.functions.times import format_ts_ms
+from linewise.session import prepare
 
 # Java charset names for the encodings the factory tools use. CP932 must be
 # 'windows-31j': the alias 'cp932' maps some characters (such as circled
@@ -47,6 +48,7 @@ def csv_text(df: DataFrame) -> DataFrame:
 
 
 def _writer(df: DataFrame, encoding: str, header: bool):
+    prepare(df.sparkSession)
     return (df.write.option("header", header)
             .option("encoding", java_charset(encoding))
             .option("emptyValue", "")
@@ -109,6 +111,7 @@ def write_single_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> str:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str],
                   encoding: str = "UTF-8") -> DataFrame:
     """Read a headed CSV (file or folder) back as text columns."""
+    prepare(spark)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (spark.read.option("header", True).option("encoding", java_charset(encoding))
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -131,6 +134,7 @@ def write_pairs(pairs: DataFrame, out_dir: str, encoding: str = "CP932") -> None
 
 def read_pairs(spark: SparkSession, out_dir: str, encoding: str = "CP932") -> DataFrame:
     """Data lines of written pair files: file_name, x_time, y_time, duration_ms."""
+    prepare(spark)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in PAIR_HEADER]
                           + [T.StructField("file_name", T.StringType())])
     df = (spark.read.option("header", True).option("encoding", java_charset(encoding))
