@@ -209,3 +209,20 @@ def load_signal_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_file_names_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Output file name of each cycle name, with collisions flagged."""
     return pair_file_names(read_table(spark, tables_dir, "signal_map"))
+
+
+def signal_chatter_report(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Per signal and day: rising edges, and how many fall back within n samples.
+
+    An edge is short when the signal does not stay at 1 for n samples
+    (the debounce rule); many short edges point at a chattering input.
+    """
+    samples = read_table(spark, tables_dir, "signal_samples")
+    norm = signals.normalize_signals(samples, parse_time=False)
+    edges = signals.rising_edges(norm, raw=samples).select("signal", "file_path", "row_no", "ts")
+    held = (signals.debounced_edges(norm, n).select("signal", "file_path", "row_no")
+            .withColumn("_held", F.lit(1)))
+    flagged = edges.join(held, ["signal", "file_path", "row_no"], "left")
+    return (flagged.groupBy("signal", F.to_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_edges"),
+                 F.count(F.when(F.col("_held").isNull(), 1)).alias("n_short")))
