@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -50,28 +51,47 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system, so it is read from the
-    session. Only when nothing is configured (local runs, tests) is a fresh
-    folder created and registered as the checkpoint directory.
+    session. A session on a local master without the setting (tests, trials)
+    gets a fresh temporary folder; any other session without it is an error,
+    because executors would write where the others cannot read.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="linewise-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="linewise-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+#: Work folders made by this process, for ``clear_work_dirs``.
+_made: list[str] = []
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run's files."""
     path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
+    _made.append(path)
     return path
 
 
+def clear_work_dirs(spark: SparkSession) -> int:
+    """Delete the work folders that this process has made; returns their number.
+
+    Call it once the results that read them are written. Frames returned by
+    jobs may still read these folders until then.
+    """
+    jvm, count = spark.sparkContext._jvm, 0
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        count += 1
+    return count
+
+
 def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Materialise a DataFrame as a Parquet table in the shared checkpoint folder.
 
