@@ -1,11 +1,10 @@
 """Global ranks and page numbers without a single-partition sort.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Here rows are range-partitioned on the order key and sorted inside each
-partition; each partition is counted, and a row's rank is its partition's
-cumulative offset plus its position inside the partition. The offset table
-has one row per partition, so its size is bounded by the partition count and
-it is safe to broadcast.
+Here rows are range-partitioned on the order key, sorted inside each partition
+and written once with their partition and position. The counts per partition
+and the ranks are both read from that table, so they always agree. The offset
+table has one row per partition.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.text import page_label
+from linewise.session import cut_lineage
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -27,18 +27,17 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "r",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = cut_lineage(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_mid", F.monotonically_increasing_id()), "ranked")
+    ranged = ranged.withColumn("_pid", F.shiftright("_mid", _POSITION_BITS))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     whole = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(whole), F.lit(0)))
     if total_col:
         offsets = offsets.withColumn(total_col, F.sum("_n").over(Window.partitionBy()))
-    offsets = offsets.drop("_n")
-    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _POSITION_BITS)
-    return (ranged.join(F.broadcast(offsets), "_pid")
+    position = F.col("_mid") - F.shiftleft("_pid", _POSITION_BITS)
+    return (ranged.join(offsets.drop("_n"), "_pid")
             .withColumn(rank_col, F.col("_off") + position + 1)
             .drop("_pid", "_mid", "_off"))
 
