@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm import text_hash as th
-from linewise.llm.key_filter import found, key_filter
+from linewise.llm.key_filter import contains, key_filter
 from linewise.session import cut_lineage
 from linewise.tables import read_table
 
@@ -70,7 +70,7 @@ def _hit_rows(wanted, masks):
         for batch in th.chunks(batches):
             words = _words(batch.column("text"))
             at, seed = seeds(words, masks)
-            hit = found(wanted.value, seed)
+            hit = contains(wanted.value, seed)
             order = np.argsort(at[hit], kind="stable")
             at, seed = at[hit][order], seed[hit][order]
             text = words.text_of()[at]
@@ -133,7 +133,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     short = sorted(row.n for row in known.where(F.col("n") < SPAN).select("n").distinct().collect())
     marks = cut_lineage(known.select("item", "words").mapInArrow(_item_seeds, "item bigint, seed bigint, item_place bigint"), "seeds")
     hits = cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        _hit_rows(key_filter(marks, "seed", per_key=64), MASKS + tuple("1" * n for n in short)),
+        _hit_rows(key_filter(marks, "seed"), MASKS + tuple("1" * n for n in short)),
         "doc_id bigint, key bigint, words binary, seeds array<bigint>, places array<bigint>"), "hits")
     spots = (hits.select("key", F.explode(F.arrays_zip(F.col("seeds").alias("seed"), F.col("places").alias("place"))).alias("spot"))
              .select("key", "spot.seed", "spot.place"))

@@ -1,8 +1,8 @@
 """A bounded set of 64-bit keys that every task can look up.
 
 The set is a bit table of at most ``MAX_BITS`` bits, whatever the number of
-keys. A key in the set is always found; another key is found by chance with a
-probability of about the share of set bits. Callers therefore use it to pass
+keys. Each key has two bits. A key in the set is always found; another key is found by
+chance with a probability of about the square of the share of set bits. Callers therefore use it to pass
 over rows early and join the rest exactly.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BITS = 1 << 28
-MIN_BITS = 1 << 16
+MIN_BITS = 1 << 24
 
 
 def bits_for(keys: int, per_key: int = 16) -> int:
@@ -23,8 +23,17 @@ def bits_for(keys: int, per_key: int = 16) -> int:
 
 
 def key_filter(keys: DataFrame, column: str, per_key: int = 16) -> Broadcast:
-    """Set the bit of every value of a bigint column (nulls set none) and send the table to all tasks."""
-    return bit_table(keys.select(F.col(column).alias("key")), bits_for(keys.count(), per_key))
+    """Set the bits of every value of a bigint column (nulls set none) and send the table to all tasks."""
+    key = F.col(column)
+    both = keys.select(F.explode(F.array(key, F.shiftrightunsigned(key, 32))).alias("key"))
+    return bit_table(both, bits_for(keys.count(), per_key))
+
+
+def contains(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the unsigned 64-bit keys a table made by ``key_filter`` may hold."""
+    result = found(table, keys)
+    result[result] = found(table, keys[result] >> np.uint64(32))
+    return result
 
 
 def bit_table(keys: DataFrame, bits: int) -> Broadcast:

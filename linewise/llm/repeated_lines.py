@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm import text_hash as th
-from linewise.llm.key_filter import found, key_filter
+from linewise.llm.key_filter import contains, key_filter
 from linewise.llm.settle import document_order, earliest, later_occurrences
 from linewise.tables import read_table
 
@@ -61,7 +61,7 @@ def _repeat_rows(repeated):
             keys = batch.column("key").to_numpy()
             rank, once = document_order(batch.column("doc_id"), keys)
             text = lines.text_of()[first]
-            likely = found(repeated.value, hashes) & once[text]
+            likely = contains(repeated.value, hashes) & once[text]
             first, end, hashes, text = first[likely], end[likely], hashes[likely], text[likely]
             raw = lines.data.tobytes()
             pieces = [raw[a:b] for a, b in zip(lines.starts[first].tolist(), lines.ends[end - 1].tolist())]
