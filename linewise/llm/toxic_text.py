@@ -28,7 +28,7 @@ DECAY = 0.7
 CODES = 32 ** 4
 #: About so many labelled documents are learnt from, chosen by a hash of their id.
 SAMPLE_DOCUMENTS = 10_000
-MARKED_WORDS, PLAIN_WORDS, LANDMARKS = 500, 300_000, 384
+MARKED_WORDS, PLAIN_WORDS, LANDMARKS = 500, 200_000, 384
 #: A word marks toxic sentences if it is found in so many, and in few others.
 MIN_SENTENCES, MIN_PRECISION = 4, 0.6
 #: A word is plain if at most this share of its sentences is toxic.
@@ -133,8 +133,11 @@ def kernel(words: list[str], marks: list[str]) -> tuple[np.ndarray, np.ndarray,
     at, code, weight = parts(words)
     place = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
     known = codes[place] == code
+    at, place, weight = at[known], place[known], weight[known]
     result = np.zeros((len(words), len(marks)))
-    np.add.at(result, at[known], weight[known, None] * table[place[known]])
+    for start in range(0, len(at), 20_000):
+        part = slice(start, start + 20_000)
+        np.add.at(result, at[part], weight[part, None] * table[place[part]])
     return result, codes, table[:-1]
 
 
