@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Accepted log time text after '/' is read as '-': date, hours and minutes,
 # optional seconds and an optional fraction. Anything else (surrounding
 # spaces, 'ERR', '--:--:--', '') is unreadable.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"
 
 
 def _epoch_ntz() -> Column:

@@ -14,7 +14,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linewise.functions.text import numeric_value
 
@@ -29,18 +28,6 @@ def as_number(df: DataFrame, column: str) -> Column:
     return F.when(~F.isnan(v), v)
 
 
-def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows with a value in every listed column (NaN counts as missing)."""
-    cond = F.lit(True)
-    for c in columns:
-        col = F.col(f"`{c}`")
-        missing = col.isNull()
-        if dict(df.dtypes)[c] in ("double", "float"):
-            missing = missing | F.isnan(col)
-        cond = cond & ~missing
-    return df.filter(cond)
-
-
 def clean_rows(df: DataFrame, x_cols: list[str], y_cols: list[str]) -> DataFrame:
     """Rows with a number in every key and target column; others dropped.
 
@@ -165,10 +152,3 @@ def predict_class(model: DataFrame, points: DataFrame, keys: list[str],
     scored = (_points_per_target(points, keys, targets)
               .join(mode, "target").join(best_seen, ["target", *keys], "left"))
     return scored.select("target", *keys, F.coalesce("y_seen", "y_mode").alias("y_pred"))
-
-
-def empty_distribution(spark, keys: list[str]) -> DataFrame:
-    schema = T.StructType([T.StructField("target", T.StringType())]
-                          + [T.StructField(k, T.DoubleType()) for k in keys]
-                          + [T.StructField("y", T.DoubleType()), T.StructField("p", T.DoubleType())])
-    return spark.createDataFrame([], schema)

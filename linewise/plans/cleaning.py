@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import trimming
+from linewise.session import new_work_dir
 from linewise.sources.sinks import write_csv
 from linewise.tables import read_table
 
@@ -18,15 +19,18 @@ def trimmed_series(pairs: DataFrame, approx: bool = False) -> DataFrame:
 
 
 def write_trimmed(series: DataFrame, out_dir: str, encoding: str = "CP932") -> None:
-    """One headed CSV folder per name (time, value)."""
-    write_csv(series, out_dir, encoding=encoding, partition_by=["name"])
+    """One headed CSV folder per name (time, value); a name's rows are written together."""
+    write_csv(series.hint("rebalance", "name"), out_dir, encoding=encoding, partition_by=["name"])
 
 
 def clean_cycle_times(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Legacy cycle history with each day's extreme durations trimmed."""
+    """Legacy cycle history with each day's extreme durations trimmed.
+
+    Each name's series is also written as a CP932 CSV under ``out_dir``, or else
+    under a new folder in the checkpoint folder.
+    """
     series = trimmed_series(read_table(spark, tables_dir, "legacy_cycles"))
-    if out_dir:
-        write_trimmed(series, out_dir)
+    write_trimmed(series, out_dir or f"{new_work_dir(spark, 'trimmed')}/series")
     return series
 
 

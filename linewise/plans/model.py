@@ -45,7 +45,7 @@ def condfreq_marginal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_condfreq(spark: SparkSession, tables_dir: str) -> DataFrame:
     """P(gap | setting pair) and P(step | setting pair), joint key."""
-    model = condfreq.fit(_measurements(spark, tables_dir), [SETTING, SETTING_2], [GAP, STEP])
+    model = cut_lineage(condfreq.fit(_measurements(spark, tables_dir), [SETTING, SETTING_2], [GAP, STEP]), "model")
     dist = condfreq.model_distribution(model, ["x0", "x1"])
     return dist.select("target", "marginal", F.col("x0").alias("x1"), F.col("x1").alias("x2"),
                        "y", "p")
@@ -53,7 +53,7 @@ def fit_condfreq(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _scoring_model(df: DataFrame) -> DataFrame:
     train = df.filter(F.col(SETTING) <= TRAIN_MAX_SETTING)
-    return condfreq.fit(train, [SETTING], [GAP, STEP])
+    return cut_lineage(condfreq.fit(train, [SETTING], [GAP, STEP]), "model")
 
 
 def _setting_points(df: DataFrame) -> DataFrame:

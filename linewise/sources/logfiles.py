@@ -10,12 +10,13 @@ unpivoted to one row per (line, mapped signal).
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linewise.session import prepare
+from linewise.session import new_work_dir, prepare
 from linewise.sources.sinks import java_charset
 
 LOG_ENCODING = "CP932"
@@ -158,20 +159,55 @@ def signal_rows(files: DataFrame, root_uri: str, signals: DataFrame | None,
         cells = cells.join(signals.select("signal"), "signal", "left_semi")
     return cells.select(
         "file_path", "file_mtime", F.col("row_no").cast("int"), "time_text", "signal",
-        F.nullif(F.col("value"), F.lit("")).try_cast("tinyint").alias("level"))
+        F.col("value").try_cast("double").try_cast("tinyint").alias("level"))
+
+
+def _hidden(path: str) -> bool:
+    """Whether Spark's readers pass over the file because of its name."""
+    return path.rsplit("/", 1)[-1][:1] in ("_", ".")
+
+
+def _escaped(path: str) -> str:
+    """The path with characters that would be read as a pattern escaped."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def _visible_copies(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
+    """``binaryFile`` rows of files that Spark passes over, read from copies under other names.
+
+    Such names are rare (a leading ``_`` or ``.``), so the driver copies them
+    one by one within the file system.
+    """
+    folder = new_work_dir(spark, "hidden")
+    fs, _, jvm = _fs(spark, base)
+    target_fs, _, _ = _fs(spark, folder)
+    rows = []
+    for i, path in enumerate(paths):
+        source = jvm.org.apache.hadoop.fs.Path(f"{base}/{path}")
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, source, target_fs, jvm.org.apache.hadoop.fs.Path(f"{folder}/{i}.csv"),
+                                               False, spark.sparkContext._jsc.hadoopConfiguration())
+        changed = dt.datetime.fromtimestamp(fs.getFileStatus(source).getModificationTime() / 1000, tz=dt.timezone.utc)
+        rows.append((f"{i}.csv", f"{base}/{path}", changed))
+    names = spark.createDataFrame(rows, "copy string, path string, modificationTime timestamp")
+    copies = spark.read.format("binaryFile").load(folder).select(
+        F.element_at(F.split("path", "/"), -1).alias("copy"), "length", "content")
+    return copies.join(names, "copy").select("path", "modificationTime", "length", "content")
 
 
 def read_log_files(spark: SparkSession, root: str, paths: list[str] | None = None,
                    glob: str = "*.csv") -> DataFrame:
     """``binaryFile`` rows of the log files under ``root`` (or just ``paths``)."""
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
-    if paths is not None:
-        base = qualified_root(spark, root)
-        if not paths:
-            return spark.createDataFrame([], "path string, modificationTime timestamp, "
-                                             "length bigint, content binary")
-        return reader.load([f"{base}/{p}" for p in paths])
-    return reader.option("recursiveFileLookup", True).load(root)
+    base = qualified_root(spark, root)
+    if paths is None:
+        listed = file_manifest(spark, root, glob)
+        hidden = [r.path for r in listed.where(F.element_at(F.split("path", "/"), -1).rlike("^[_.]")).collect()]
+        seen = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+                .option("recursiveFileLookup", True).load(root))
+    else:
+        hidden, plain = [p for p in paths if _hidden(p)], [p for p in paths if not _hidden(p)]
+        seen = (spark.read.format("binaryFile").load([f"{base}/{_escaped(p)}" for p in plain]) if plain else
+                spark.createDataFrame([], "path string, modificationTime timestamp, length bigint, content binary"))
+    return seen.unionByName(_visible_copies(spark, base, hidden)) if hidden else seen
 
 
 def scan_signal_csv(spark: SparkSession, root: str, signals: DataFrame | None = None,

@@ -129,7 +129,7 @@ def write_pairs(pairs: DataFrame, out_dir: str, encoding: str = "CP932") -> None
         pair_file_name(F.col("name")).alias("file_name"),
         F.col("x_time").alias("X_TIME"), F.col("y_time").alias("Y_TIME"),
         F.col("duration_ms").alias("DURATION_MS"))
-    write_csv(out, out_dir, encoding=encoding, mode="append", partition_by=["file_name"])
+    write_csv(out.hint("rebalance", "file_name"), out_dir, encoding=encoding, mode="append", partition_by=["file_name"])
 
 
 def read_pairs(spark: SparkSession, out_dir: str, encoding: str = "CP932") -> DataFrame:

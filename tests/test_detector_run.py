@@ -84,3 +84,29 @@ def test_unreadable_state_fails(spark, folder):
 def test_missing_root_fails(spark):
     with pytest.raises(logfiles.MissingRootError):
         incremental.run_detector(spark, "/no/such/log/root", smap(spark), tempfile.mkdtemp())
+
+
+def test_files_with_odd_names_are_read(spark, folder):
+    root, t0 = folder
+    write_log(root, "L1/20260105/c[1].csv", "TIME,S.X1,S.Y1", LINES_B, t0 + dt.timedelta(hours=1))
+    write_log(root, "L1/20260105/_b.csv", "TIME,S.X1,S.Y1", ["2026/01/05 09:10:00.000,1.0,0"], t0 + dt.timedelta(hours=2))
+    state = tempfile.mkdtemp(prefix="linewise-state-")
+    run = incremental.run_detector(spark, root, smap(spark), state)
+    opened = spark.read.parquet(f"{run}/open_starts.parquet").where("x_time = timestamp_ntz'2026-01-05 09:10:00'")
+    assert opened.count() == 2                                           # repeated map row: 2 starts
+    names = {r.file_path.rsplit("/", 1)[-1] for r in logfiles.scan_signal_csv(spark, root).select("file_path").distinct().collect()}
+    assert names == {"a.csv", "c[1].csv", "_b.csv"}
+
+
+def test_interrupted_and_late_runs(spark, folder):
+    root, t0 = folder
+    state = tempfile.mkdtemp(prefix="linewise-state-")
+    first = incremental.run_detector(spark, root, smap(spark), state)
+    os.remove(f"{first.removeprefix('file:')}/{incremental.MARKER}")     # as if stopped before the marker
+    again = incremental.run_detector(spark, root, smap(spark), state)
+    assert incremental.committed_runs(spark, state) and incremental.all_pairs(spark, state).count() == 2
+    late = os.path.join(state, "run-100000-0a")
+    os.rename(again.removeprefix("file:"), late)
+    write_log(root, "L1/20260105/b.csv", "TIME,S.X1,S.Y1", LINES_B, t0 + dt.timedelta(hours=1))
+    after = incremental.run_detector(spark, root, smap(spark), state)
+    assert "run-100001-" in after and incremental.committed_runs(spark, state)[-1].endswith(after.rsplit("/", 1)[-1])
