@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,57 +33,52 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.row.index.stride": "10
 MEMORY_WORDS = 1_000_000
 
 
-def _pieces(word: bytes) -> tuple[bytes, ...]:
-    core = word.rstrip(b".,")
-    if core.isalpha():
-        return (core.lower(), word[len(core):]) if len(core) < len(word) else (core.lower(),)
-    return (word,)
+class WordEncoder(dict):
+    """Token ids of words as 32-bit little-endian bytes; each word is encoded when first looked up.
 
-
-class WordEncoder:
-    """Encode texts word by word, and each distinct word once.
-
-    This holds for tokenizers that drop white space and never join across it.
+    Encoding word by word holds for tokenizers that drop white space and never
+    join across it. The steps are the tokenizer's own: it lowers case and sets letters
+    apart from other characters, so a word of Latin letters is looked up in lower
+    case and without the full stops and commas after it, and goes straight to the model.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Remember the ids of new words.
-
-        The tokenizer lowers case and separates letters from other characters, so an ASCII
-        word is looked up in lower case and without the full stops and commas after its last letter.
-        """
-        if len(self.known) + len(words) > MEMORY_WORDS:
-            self.known.clear()
-        new = {word: _pieces(word) for word in words - self.known.keys()}
-        pieces = list({piece for parts in new.values() for piece in parts} - self.known.keys())
-        for start in range(0, len(pieces), 10_000):
-            part = pieces[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([piece.decode() for piece in part], add_special_tokens=False)
-            self.known.update(zip(part, (np.array(one.ids, np.int32) for one in found)))
-        for word, parts in new.items():
-            if word not in self.known:
-                self.known[word] = np.concatenate([self.known[piece] for piece in parts])
+        #: How the model's vocabulary spells the Latin letters beyond ASCII.
+        self.letters = {code: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(code))[0][0]
+                        for code in range(128, 256) if chr(code).isalpha()}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        core = text.rstrip(".,")
+        if core.isalpha() and max(core) <= "\xff":
+            plain = core.lower()
+            if plain == text:
+                ids = self._pack(token.id for token in self.tokenizer.model.tokenize(text.translate(self.letters)))
+            else:
+                ids = self[plain.encode()] + (self[text[len(core):].encode()] if len(core) < len(text) else b"")
+        elif "<|" in text:
+            ids = self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        else:
+            text = self.tokenizer.normalizer.normalize_str(text)
+            ids = self._pack(token.id for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+                             for token in self.tokenizer.model.tokenize(piece))
+        self[word] = ids
+        return ids
+
+    @staticmethod
+    def _pack(ids: Iterable[int]) -> bytes:
+        return array("i", ids).tobytes()
 
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All token ids with ``end`` after each text, and where each text begins and the last ends."""
-        words = [(text or "").encode().split() for text in texts]
-        self._learn({word for text in words for word in text})
-        closing = np.array([end], np.int32)
-        parts, bounds, total = [], [0], 0
-        known = self.known
-        for text in words:
-            own = [known[word] for word in text]
-            own.append(closing)
-            ids = np.concatenate(own)
-            parts.append(ids)
-            total += len(ids)
-            bounds.append(total)
-        return np.concatenate(parts), np.array(bounds)
+        if len(self) > MEMORY_WORDS:
+            self.clear()
+        closing = self._pack([end])
+        parts = [b"".join(map(self.__getitem__, (text or "").encode().split())) + closing for text in texts]
+        return np.frombuffer(b"".join(parts), np.int32), np.cumsum([0, *map(len, parts)]) // 4
 
 
 @lru_cache(maxsize=2)
