@@ -30,7 +30,7 @@ SCHEMA = "doc_id bigint, part int, part_offset bigint, tokens array<int>"
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.row.index.stride": "1000",
                "orc.stripe.size": str(16 << 20), "compression": "zstd"}
 #: Words remembered by a worker process; beyond it, the memory starts anew.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 2_000_000
 
 
 class WordEncoder(dict):
@@ -72,12 +72,12 @@ class WordEncoder(dict):
     def _pack(ids: Iterable[int]) -> bytes:
         return array("i", ids).tobytes()
 
-    def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids with ``end`` after each text, and where each text begins and the last ends."""
+    def encode(self, texts: list[bytes | None], end: int) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids of UTF-8 texts with ``end`` after each, and where each text begins and the last ends."""
         if len(self) > MEMORY_WORDS:
             self.clear()
         closing = self._pack([end])
-        parts = [b"".join(map(self.__getitem__, (text or "").encode().split())) + closing for text in texts]
+        parts = [b"".join(map(self.__getitem__, (text or b"").split())) + closing for text in texts]
         return np.frombuffer(b"".join(parts), np.int32), np.cumsum([0, *map(len, parts)]) // 4
 
 
@@ -91,7 +91,7 @@ def _token_rows(vocabulary: str, end: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in th.chunks(batches):
-            ids, bounds = _encoder(vocabulary).encode(batch.column("text").to_pylist(), end)
+            ids, bounds = _encoder(vocabulary).encode(batch.column("text").cast(pa.binary()).to_pylist(), end)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").cast(pa.int64()), "part": pa.array([part] * len(batch), pa.int32()),
                 "part_offset": pa.array(bounds[:-1] + before, pa.int64()), "tokens": th.lists(pa.array(ids), bounds)})
