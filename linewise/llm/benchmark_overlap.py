@@ -127,13 +127,14 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     give one result; other columns are ignored.
     """
     spark = docs.sparkSession
-    known = cut_lineage(items.select("item_id", "text").mapInArrow(
-        _item_rows, "item_id bigint, item bigint, n bigint, words binary").where(F.col("n") >= MIN_ITEM_WORDS)
+    known = cut_lineage(th.map_texts(
+        items.select("item_id", "text"), _item_rows, "item_id bigint, item bigint, n bigint, words binary")
+        .where(F.col("n") >= MIN_ITEM_WORDS)
         .groupBy("item", "n", "words").agg(F.min("item_id").alias("item_id")), "items")
     short = sorted(row.n for row in known.where(F.col("n") < SPAN).select("n").distinct().collect())
     marks = cut_lineage(known.select("item", "words").mapInArrow(_item_seeds, "item bigint, seed bigint, item_place bigint"), "seeds")
-    hits = cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        _hit_rows(key_filter(marks, "seed"), MASKS + tuple("1" * n for n in short)),
+    hits = cut_lineage(th.map_texts(
+        docs.select("doc_id", "text"), _hit_rows(key_filter(marks, "seed"), MASKS + tuple("1" * n for n in short)),
         "doc_id bigint, key bigint, words binary, seeds array<bigint>, places array<bigint>"), "hits")
     spots = (hits.select("key", F.explode(F.arrays_zip(F.col("seeds").alias("seed"), F.col("places").alias("place"))).alias("spot"))
              .select("key", "spot.seed", "spot.place"))

@@ -130,12 +130,12 @@ def format_chats(rows: DataFrame, tokenizer_dir: str | None = None, loss_role: s
     """
     chats = rows.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    return chats.mapInArrow(_format_rows(_ranks(tokenizer_dir), loss_role), FORMATTED)
+    return th.map_texts(chats, _format_rows(_ranks(tokenizer_dir), loss_role), FORMATTED)
 
 
 def read_chats(formatted: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Turn the output of ``format_chats`` back into turns and the string that the ids stand for."""
-    return formatted.mapInArrow(_parse_rows(_ranks(tokenizer_dir)), TURNS)
+    return th.map_texts(formatted, _parse_rows(_ranks(tokenizer_dir)), TURNS)
 
 
 def chat_digests(parsed: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ hashes in every task, run and process.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Bytes that end a word: space and the ASCII controls from tab to carriage return.
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -20,6 +22,8 @@ BLANKS = b" \t\n\x0b\x0c\r"
 NON_ALPHANUMERIC = bytes(c for c in range(128) if not chr(c).isalnum())
 
 CHUNK_BYTES = 2 << 20
+#: Rows that Spark sends to a Python worker at once.
+BATCH_ROWS = 1000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -35,6 +39,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(256, dtype=np.uint64))
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``rows.mapInArrow`` with at most ``BATCH_ROWS`` rows in a batch.
+
+    Spark's usual 10,000 rows are many megabytes of text, held several times over by the
+    executor and its workers. The limit is a setting of the session and stays; a lower one is kept.
+    """
+    conf, limit = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(limit)) <= BATCH_ROWS:
+        conf.set(limit, BATCH_ROWS)
+    return rows.mapInArrow(function, schema)
+
+
 class Words(NamedTuple):
     """The words of a chunk of texts; text i has words ``first[i]`` to ``first[i + 1]``."""
 

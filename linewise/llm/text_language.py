@@ -81,7 +81,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Language
     docs = docs.where("lang is not null")
     share = min(1.0, sample / max(docs.count(), 1))
     drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
-    rows = (drawn.select("lang", "text").mapInArrow(_count_words, "lang string, word string, n bigint")
+    rows = (th.map_texts(drawn.select("lang", "text"), _count_words, "lang string, word string, n bigint")
             .groupBy("lang", "word").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "lang", "word").limit(MODEL_WORDS).toPandas())
     languages = sorted(rows.lang.unique())
@@ -143,7 +143,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str]
     sent = docs.sparkSession.sparkContext.broadcast(model)
     fields = [docs.schema[name] for name in keep]
     schema = StructType([*fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(_predict(sent, list(keep)), schema)
+    return th.map_texts(docs.select(*dict.fromkeys([*keep, "text"])), _predict(sent, list(keep)), schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end: int = END_ID)
     text is its end id alone. Other columns are not written.
     """
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(_token_rows(vocabulary, end), SCHEMA).write.options(**ORC_OPTIONS).orc(path)
+    th.map_texts(ordered, _token_rows(vocabulary, end), SCHEMA).write.options(**ORC_OPTIONS).orc(path)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +130,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     ends = rows.groupBy("part").agg(F.max(F.col("part_offset") + F.size("tokens")).alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = ends.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    digests = rows.mapInArrow(_digests, "doc_id bigint, part int, part_offset bigint, n_tokens bigint, ids_crc32 bigint")
+    digests = th.map_texts(rows, _digests, "doc_id bigint, part int, part_offset bigint, n_tokens bigint, ids_crc32 bigint")
     return digests.join(bases, "part").select("doc_id", (F.col("base") + F.col("part_offset")).alias("start"), "n_tokens", "ids_crc32")
 
 

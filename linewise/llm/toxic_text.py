@@ -236,7 +236,7 @@ def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
     score alike; other columns are ignored.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("doc_id", "text").mapInArrow(_score_rows(sent), "doc_id bigint, score double")
+    return th.map_texts(docs.select("doc_id", "text"), _score_rows(sent), "doc_id bigint, score double")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
