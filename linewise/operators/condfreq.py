@@ -47,18 +47,20 @@ def condfreq_counts(rows: DataFrame, keys: list[str], y: str) -> DataFrame:
     return counts.withColumn("n_x", F.sum("n").over(Window.partitionBy(*keys)))
 
 
-def condfreq_marginal(rows: DataFrame, y: str, alpha: float = 1.0) -> DataFrame:
-    """Levels of y with their count n and smoothed probability p.
+def _level_counts(rows: DataFrame, y: str) -> DataFrame:
+    """Levels of y with n_level, and the totals n_total (rows) and k_levels (levels).
 
-    The level table has one row per distinct level, so the totals window
-    over it is small.
+    The totals are one row, joined to the levels; many levels stay spread over tasks.
     """
-    levels = rows.groupBy(y).agg(F.count(F.lit(1)).alias("n"))
-    everything = Window.partitionBy()
-    return (levels.withColumn("_N", F.sum("n").over(everything))
-            .withColumn("_K", F.count(F.lit(1)).over(everything))
-            .withColumn("p", (F.col("n") + alpha) / (F.col("_N") + alpha * F.col("_K")))
-            .drop("_N", "_K"))
+    levels = rows.groupBy(y).agg(F.count(F.lit(1)).alias("n_level"))
+    totals = levels.agg(F.sum("n_level").alias("n_total"), F.count(F.lit(1)).alias("k_levels"))
+    return levels.crossJoin(F.broadcast(totals))
+
+
+def condfreq_marginal(rows: DataFrame, y: str, alpha: float = 1.0) -> DataFrame:
+    """Levels of y with their count n and smoothed probability p."""
+    p = (F.col("n_level") + alpha) / (F.col("n_total") + alpha * F.col("k_levels"))
+    return _level_counts(rows, y).select(y, F.col("n_level").alias("n"), p.alias("p"))
 
 
 def fit(df: DataFrame, x_cols: list[str], y_cols: list[str], alpha: float = 1.0) -> DataFrame:
@@ -76,11 +78,7 @@ def fit(df: DataFrame, x_cols: list[str], y_cols: list[str], alpha: float = 1.0)
     for i, target in enumerate(y_cols):
         y = f"y{i}"
         counts = condfreq_counts(rows, keys, y).withColumnRenamed(y, "y")
-        marg = (condfreq_marginal(rows, y, alpha).withColumnRenamed(y, "y")
-                .withColumnRenamed("n", "n_level")
-                .withColumn("n_total", F.sum("n_level").over(Window.partitionBy()))
-                .withColumn("k_levels", F.count(F.lit(1)).over(Window.partitionBy()))
-                .select("y", "n_level", "n_total", "k_levels"))
+        marg = _level_counts(rows, y).withColumnRenamed(y, "y")
         parts.append(counts.join(marg, "y").withColumn("target", F.lit(target)))
     model = reduce(lambda a, b: a.unionByName(b), parts)
     return model.withColumn("alpha", F.lit(float(alpha)))
