@@ -21,18 +21,23 @@ evenly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.times import duration_ms
 
 CHUNK = ["name", "chunk_kind", "file_path"]
 CHUNK_ORDER = ["chunk_kind", "file_mtime", "file_path"]
-IN_CHUNK_ORDER = ["ts", "io_order", "signal", "row_no"]
+IN_CHUNK_ORDER = ["edge_mtime", "edge_path", "ts", "io_order", "signal", "row_no"]
 PAIR_COLUMNS = ["name", "x_time", "y_time", "duration_ms"]
+# An event that was certain only in a later file takes its turn there (``file_mtime``,
+# ``file_path``), ordered by the file of the edge itself.
+EDGE_FILE = {"edge_mtime": "timestamp", "edge_path": "string"}
+ORIGIN = ["file_mtime", "file_path", *EDGE_FILE, "signal", "row_no"]
 
 
-ORIGIN = ["file_mtime", "file_path", "signal", "row_no"]
+def _edge_file(df: DataFrame) -> list[Column]:
+    return [(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in EDGE_FILE.items()]
 
 
 def carried_events(carried: DataFrame) -> DataFrame:
@@ -56,12 +61,12 @@ def carried_events(carried: DataFrame) -> DataFrame:
                      else F.lit(None).cast("int")).alias("row_no"),
                     (F.col("file_mtime").cast("timestamp") if "file_mtime" in cols
                      else F.lit(None).cast("timestamp")).alias("file_mtime"),
-                    F.lit(0).alias("chunk_kind")))
+                    *_edge_file(carried), F.lit(0).alias("chunk_kind")))
 
 
 def _ordered_events(events: DataFrame, carried: DataFrame | None) -> DataFrame:
     ev = events.select("name", "io", "ts", "signal", "file_path", "row_no", "file_mtime",
-                       F.lit(1).alias("chunk_kind"))
+                       *_edge_file(events), F.lit(1).alias("chunk_kind"))
     if carried is not None:
         ev = carried_events(carried).unionByName(ev)
     return (ev.withColumn("io_order", F.when(F.col("io") == "X", 0).otherwise(1))

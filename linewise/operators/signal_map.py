@@ -45,10 +45,12 @@ def edges_to_events(edges: DataFrame, sides: DataFrame) -> DataFrame:
 
     Edges without a readable time give no events. The map is small next to
     the edges; the planner broadcasts it when its measured size allows.
+    ``edge_mtime`` and ``edge_path`` are kept if the edges have them.
     """
     timed = edges.filter(F.col("ts").isNotNull())
     return (timed.join(sides, "signal")
-            .select("name", "io", "ts", "signal", "file_path", "row_no", "file_mtime"))
+            .select("name", "io", "ts", "signal", "file_path", "row_no", "file_mtime",
+                    *[c for c in ("edge_mtime", "edge_path") if c in edges.columns]))
 
 
 def pair_file_names(signal_map: DataFrame) -> DataFrame:

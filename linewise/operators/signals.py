@@ -150,6 +150,20 @@ def debounced_edges(norm: DataFrame, n: int, initial: DataFrame | None = None) -
     """
     if n <= 1:
         return rising_edges(norm, initial)
+    return edges_so_far(norm, n, initial).filter("decided").drop("decided", "decided_in")
+
+
+def edges_so_far(norm: DataFrame, n: int, initial: DataFrame | None = None) -> DataFrame:
+    """Rising edges that have held 1 until now, while samples still arrive.
+
+    ``decided`` is true for the edges of :func:`debounced_edges`, and
+    ``decided_in`` is the file (file_mtime, file_path) of their ``n``-th
+    sample. It is false where the signal has held 1 to its last sample, but
+    for fewer than ``n`` samples, so that later ones decide.
+    """
+    own_file = F.struct("file_mtime", "file_path")
+    if n <= 1:
+        return rising_edges(norm, initial).withColumn("decided", F.lit(True)).withColumn("decided_in", own_file)
     w = _in_file_window()
     ahead = w.rowsBetween(0, n - 1)
     rows = (_with_positions(norm)
@@ -161,28 +175,33 @@ def debounced_edges(norm: DataFrame, n: int, initial: DataFrame | None = None) -
     seg_next = (seg
                 .withColumn("head", F.struct(
                     F.coalesce(lead_ones, F.lit(0)).cast("bigint").alias("ones"),
-                    F.coalesce(lead_ones == F.col("n_samples"), F.lit(False)).alias("all_ones")))
-                .withColumn("next_heads", F.collect_list("head").over(by_signal.rowsBetween(1, n - 1))))
-    run_after = F.aggregate(
-        "next_heads",
-        F.struct(F.lit(0).cast("bigint").alias("run"), F.lit(True).alias("open")),
-        lambda acc, h: F.struct(
-            F.when(acc["open"], acc["run"] + h["ones"]).otherwise(acc["run"]).alias("run"),
-            F.coalesce(acc["open"] & h["all_ones"], F.lit(False)).alias("open")),
-    )["run"]
-    seg_next = seg_next.select(*SEGMENT_KEY, "carry_in", run_after.alias("run_after"))
+                    F.coalesce(lead_ones == F.col("n_samples"), F.lit(False)).alias("all_ones"),
+                    own_file.alias("file")))
+                .withColumn("next_heads", F.collect_list("head").over(by_signal.rowsBetween(1, n - 1)))
+                .select(*SEGMENT_KEY, "carry_in", "next_heads"))
     # One pass over the candidates: level 1 after a 0 (or first in its file),
     # and still 1 for the rest of the file's look-ahead; one join brings the
-    # level carried in and the run of 1s at the start of the next files.
+    # level carried in and the runs of 1s at the start of the next files.
     cand = rows.filter((F.col("level") == 1)
                        & (F.col("prev_in_file").isNull() | (F.col("prev_in_file") == 0))
                        & (F.col("ones_ahead") == F.col("rows_ahead")))
+    no_file = F.lit(None).cast("struct<file_mtime:timestamp,file_path:string>")
+    after = F.aggregate(
+        "next_heads",
+        F.struct(F.col("rows_ahead").alias("held"), F.lit(True).alias("open"),
+                 F.when(F.col("rows_ahead") == n, own_file).otherwise(no_file).alias("file")),
+        lambda acc, h: F.struct(
+            F.when(acc["open"], acc["held"] + h["ones"]).otherwise(acc["held"]).alias("held"),
+            (acc["open"] & h["all_ones"]).alias("open"),
+            F.when(acc["file"].isNull() & acc["open"] & (acc["held"] + h["ones"] >= n), h["file"])
+            .otherwise(acc["file"]).alias("file")))
     kept = (cand.join(seg_next, SEGMENT_KEY, "left")
             .filter(F.col("prev_in_file").isNotNull() | (F.col("carry_in") == 0))
-            .filter((F.col("rows_ahead") == n)
-                    | (F.col("run_after") >= F.lit(n) - F.col("rows_ahead"))))
-    return _with_ts(kept.drop("prev_in_file", "pos", "ones_ahead", "rows_ahead",
-                              "carry_in", "run_after"))
+            .withColumn("after", after)
+            .withColumn("decided", F.col("after.file").isNotNull())
+            .withColumn("decided_in", F.col("after.file"))
+            .filter(F.col("decided") | F.col("after.open")))
+    return _with_ts(kept.drop("prev_in_file", "pos", "ones_ahead", "rows_ahead", "carry_in", "next_heads", "after"))
 
 
 def edge_report(edges: DataFrame) -> DataFrame:

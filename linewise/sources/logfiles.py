@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linewise.functions.times import parse_time_text
 from linewise.session import new_work_dir, prepare
-from linewise.sources.sinks import java_charset
+from linewise.sources.sinks import PAIR_HEADER, java_charset
 
 LOG_ENCODING = "CP932"
 HEADER_LINE = 2            # 0-based, blank lines not counted
@@ -172,8 +173,8 @@ def _escaped(path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
-def _visible_copies(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
-    """``binaryFile`` rows of files that Spark passes over, read from copies under other names.
+def _visible_copies(spark: SparkSession, base: str, paths: list[str]) -> tuple[str, DataFrame]:
+    """Copy files that Spark passes over to names it reads: (folder, copy and original).
 
     Such names are rare (a leading ``_`` or ``.``), so the driver copies them
     one by one within the file system.
@@ -188,7 +189,12 @@ def _visible_copies(spark: SparkSession, base: str, paths: list[str]) -> DataFra
                                                False, spark.sparkContext._jsc.hadoopConfiguration())
         changed = dt.datetime.fromtimestamp(fs.getFileStatus(source).getModificationTime() / 1000, tz=dt.timezone.utc)
         rows.append((f"{i}.csv", f"{base}/{path}", changed))
-    names = spark.createDataFrame(rows, "copy string, path string, modificationTime timestamp")
+    return folder, spark.createDataFrame(rows, "copy string, path string, modificationTime timestamp")
+
+
+def _read_hidden(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
+    """``binaryFile`` rows of files that Spark passes over."""
+    folder, names = _visible_copies(spark, base, paths)
     copies = spark.read.format("binaryFile").load(folder).select(
         F.element_at(F.split("path", "/"), -1).alias("copy"), "length", "content")
     return copies.join(names, "copy").select("path", "modificationTime", "length", "content")
@@ -207,7 +213,7 @@ def read_log_files(spark: SparkSession, root: str, paths: list[str] | None = Non
         hidden, plain = [p for p in paths if _hidden(p)], [p for p in paths if not _hidden(p)]
         seen = (spark.read.format("binaryFile").load([f"{base}/{_escaped(p)}" for p in plain]) if plain else
                 spark.createDataFrame([], "path string, modificationTime timestamp, length bigint, content binary"))
-    return seen.unionByName(_visible_copies(spark, base, hidden)) if hidden else seen
+    return seen.unionByName(_read_hidden(spark, base, hidden)) if hidden else seen
 
 
 def scan_signal_csv(spark: SparkSession, root: str, signals: DataFrame | None = None,
@@ -222,22 +228,39 @@ def scan_signal_csv(spark: SparkSession, root: str, signals: DataFrame | None =
     return signal_rows(files, qualified_root(spark, root), signals, header_line, encoding)
 
 
-def scan_pair_files(spark: SparkSession, pair_dir: str, encoding: str = LOG_ENCODING) -> DataFrame:
-    """Per-name pair CSVs of one folder (X_TIME, Y_TIME, DURATION_MS) as one table.
+def read_pairs(spark: SparkSession, pair_dir: str, encoding: str = LOG_ENCODING) -> DataFrame:
+    """Data lines of the per-name pair files: file_name, x_time and y_time as text, duration_ms.
 
-    The series is the file name without '.csv'. Only the folder's own
-    '*.csv' files are read, so an open-start snapshot kept elsewhere never
-    mixes in.
+    Only the folder's own '*.csv' files are read, so an open-start snapshot
+    kept elsewhere never mixes in. Names with a leading '_' or '.' count too.
     """
-    from linewise.functions.times import parse_time_text
     prepare(spark)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("X_TIME", "Y_TIME", "DURATION_MS")])
-    df = (spark.read.option("header", True).option("encoding", java_charset(encoding))
-          .option("pathGlobFilter", "*.csv").schema(schema).csv(pair_dir))
-    # The file name comes URI-encoded; decode %XX escapes only ('+' is literal).
-    raw = F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B")
-    name = F.regexp_replace(F.url_decode(raw), r"\.csv$", "")
-    return df.select(name.alias("series"),
-                     parse_time_text(F.col("X_TIME")).alias("x_time"),
-                     parse_time_text(F.col("Y_TIME")).alias("y_time"),
-                     F.col("DURATION_MS").try_cast("bigint").alias("duration_ms"))
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in PAIR_HEADER])
+
+    def lines(folder: str) -> DataFrame:
+        # The file name comes URI-encoded; decode %XX escapes only ('+' is literal).
+        name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+        return (spark.read.option("header", True).option("encoding", java_charset(encoding))
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .option("pathGlobFilter", "*.csv").schema(schema).csv(folder)
+                .select(name.alias("file_name"), *PAIR_HEADER))
+
+    fs, path, _ = _fs(spark, pair_dir)
+    hidden = [s.getPath().getName() for s in fs.listStatus(path)
+              if s.isFile() and _hidden(s.getPath().getName()) and s.getPath().getName().endswith(".csv")]
+    out = lines(pair_dir)
+    if hidden:
+        folder, names = _visible_copies(spark, qualified_root(spark, pair_dir), hidden)
+        renamed = (lines(folder).withColumnRenamed("file_name", "copy").join(names, "copy")
+                   .withColumn("file_name", F.element_at(F.split("path", "/"), -1)))
+        out = out.unionByName(renamed.select(*out.columns))
+    return out.select("file_name", F.col("X_TIME").alias("x_time"), F.col("Y_TIME").alias("y_time"),
+                      F.col("DURATION_MS").try_cast("bigint").alias("duration_ms"))
+
+
+def scan_pair_files(spark: SparkSession, pair_dir: str, encoding: str = LOG_ENCODING) -> DataFrame:
+    """The pair files of one folder as one table; the series is the file name without '.csv'."""
+    lines = read_pairs(spark, pair_dir, encoding)
+    return lines.select(F.regexp_replace("file_name", r"\.csv$", "").alias("series"),
+                        parse_time_text(F.col("x_time")).alias("x_time"),
+                        parse_time_text(F.col("y_time")).alias("y_time"), "duration_ms")

@@ -9,6 +9,8 @@ strings never trimmed, empty strings written as nothing.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +75,32 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def _header_file(spark: SparkSession, columns: list[str], folder: str, encoding: str) -> None:
+    """The header line alone, encoded by Spark like the rows."""
+    header = spark.createDataFrame([tuple(columns)], T.StructType([T.StructField(f"c{i}", T.StringType())
+                                                                   for i in range(len(columns))]))
+    _writer(header.coalesce(1), encoding, False).mode("overwrite").csv(folder)
+
+
+def _parts(fs, jvm, folder: str) -> list[str]:
+    return sorted(s.getPath().toString() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))
+                  if s.getPath().getName().startswith("part-"))
+
+
+def _join_files(fs, jvm, sources: list[str], target: str) -> None:
+    """Write the bytes of ``sources``, in order, to a new file in constant memory."""
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(target), True)
+    try:
+        for source in sources:
+            stream = fs.open(jvm.org.apache.hadoop.fs.Path(source))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 16, False)
+            finally:
+                stream.close()
+    finally:
+        out.close()
+
+
 def write_single_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> str:
     """One headed CSV file at ``path``.
 
@@ -84,26 +112,10 @@ def write_single_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> str:
     """
     spark = df.sparkSession
     scratch = f"{path}.parts-{uuid.uuid4().hex[:8]}"
-    header = spark.createDataFrame([tuple(df.columns)],
-                                   T.StructType([T.StructField(f"c{i}", T.StringType())
-                                                 for i in range(len(df.columns))]))
-    _writer(header.coalesce(1), encoding, False).mode("overwrite").csv(f"{scratch}/header")
+    _header_file(spark, df.columns, f"{scratch}/header", encoding)
     _writer(csv_text(df), encoding, False).mode("overwrite").csv(f"{scratch}/rows")
-    fs, out_path, jvm = _hadoop_fs(spark, path)
-    out = fs.create(out_path, True)
-    try:
-        for folder in ("header", "rows"):
-            src = jvm.org.apache.hadoop.fs.Path(f"{scratch}/{folder}")
-            parts = sorted((s.getPath().toString() for s in fs.listStatus(src)
-                            if s.getPath().getName().startswith("part-")))
-            for part in parts:
-                stream = fs.open(jvm.org.apache.hadoop.fs.Path(part))
-                try:
-                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 16, False)
-                finally:
-                    stream.close()
-    finally:
-        out.close()
+    fs, _, jvm = _hadoop_fs(spark, path)
+    _join_files(fs, jvm, _parts(fs, jvm, f"{scratch}/header") + _parts(fs, jvm, f"{scratch}/rows"), path)
     fs.delete(jvm.org.apache.hadoop.fs.Path(scratch), True)
     return path
 
@@ -118,30 +130,45 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str],
             .schema(schema).csv(path))
 
 
-def write_pairs(pairs: DataFrame, out_dir: str, encoding: str = "CP932") -> None:
-    """Append pairs to one headed CSV folder per sanitized cycle name.
+def write_pairs(pairs: DataFrame, out_dir: str, encoding: str = "CP932", replace: bool = False) -> None:
+    """Append pairs to one CSV file per sanitized cycle name, ``out_dir/<name>.csv``.
 
-    Each name's pairs land under ``file_name=<name>.csv/``; names that share
-    a file name share the folder, and names without pairs get none. Later
-    runs append new part files, each with its own header line.
+    A file has one header line, written when it is new. Names that share a
+    file name share the file, and names without pairs get none. Tasks write
+    the new lines in parallel; each file's old and new bytes are then joined
+    through the file system in constant memory and take the old file's place
+    in one step, so a reader never sees half an append. With ``replace`` the
+    files hold just the given pairs.
     """
+    spark = pairs.sparkSession
+    scratch = f"{out_dir.rstrip('/')}.parts-{uuid.uuid4().hex[:8]}"
     out = pairs.select(
         pair_file_name(F.col("name")).alias("file_name"),
         F.col("x_time").alias("X_TIME"), F.col("y_time").alias("Y_TIME"),
         F.col("duration_ms").alias("DURATION_MS"))
-    write_csv(out.hint("rebalance", "file_name"), out_dir, encoding=encoding, mode="append", partition_by=["file_name"])
-
-
-def read_pairs(spark: SparkSession, out_dir: str, encoding: str = "CP932") -> DataFrame:
-    """Data lines of written pair files: file_name, x_time, y_time, duration_ms."""
-    prepare(spark)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in PAIR_HEADER]
-                          + [T.StructField("file_name", T.StringType())])
-    df = (spark.read.option("header", True).option("encoding", java_charset(encoding))
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .schema(schema).csv(out_dir))
-    return df.select("file_name", F.col("X_TIME").alias("x_time"), F.col("Y_TIME").alias("y_time"),
-                     F.col("DURATION_MS").cast("bigint").alias("duration_ms"))
+    _writer(csv_text(out.hint("rebalance", "file_name")), encoding, False).partitionBy("file_name").csv(f"{scratch}/rows")
+    _header_file(spark, PAIR_HEADER, f"{scratch}/header", encoding)
+
+    fs, target_dir, jvm = _hadoop_fs(spark, out_dir)
+    fs.mkdirs(target_dir)
+    hadoop = jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename = getattr(hadoop, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    header = _parts(fs, jvm, f"{scratch}/header")
+
+    def append(folder: str) -> None:
+        name = unquote(folder.rsplit("/file_name=", 1)[1])
+        target = hadoop.Path(target_dir, name)
+        before = [target.toString()] if fs.exists(target) and not replace else header
+        _join_files(fs, jvm, before + _parts(fs, jvm, folder), f"{folder}/joined")
+        context.rename(fs.makeQualified(hadoop.Path(f"{folder}/joined")), fs.makeQualified(target), overwrite)
+
+    folders = [s.getPath().toString() for s in fs.listStatus(hadoop.Path(f"{scratch}/rows")) if s.isDirectory()]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(append, folders))
+    fs.delete(hadoop.Path(scratch), True)
 
 
 def write_open_starts(opened: DataFrame, path: str, encoding: str = "CP932") -> bool:

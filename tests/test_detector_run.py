@@ -110,3 +110,33 @@ def test_interrupted_and_late_runs(spark, folder):
     write_log(root, "L1/20260105/b.csv", "TIME,S.X1,S.Y1", LINES_B, t0 + dt.timedelta(hours=1))
     after = incremental.run_detector(spark, root, smap(spark), state)
     assert "run-100001-" in after and incremental.committed_runs(spark, state)[-1].endswith(after.rsplit("/", 1)[-1])
+    assert len(logfiles.read_pairs(spark, f"{state}/pair_csv").collect()) == 4
+
+
+def test_interrupted_append_is_made_good(spark, folder):
+    root, _ = folder
+    state = tempfile.mkdtemp(prefix="linewise-state-")
+    run = incremental.run_detector(spark, root, smap(spark), state)
+    os.remove(f"{run}/{incremental.APPENDED}")                           # as if stopped while appending
+    assert incremental.run_detector(spark, root, smap(spark), state) is None
+    assert logfiles.read_pairs(spark, f"{state}/pair_csv").count() == 2
+
+
+@pytest.mark.parametrize("policy", ["fifo", "lifo"])
+def test_debounced_runs_equal_one_batch(spark, policy):
+    """Edges whose third sample comes in a later file or run; the logs are made up."""
+    t0 = dt.datetime(2026, 1, 5, 9, tzinfo=dt.timezone.utc)
+    files = ["0010 1110 0110", "1011 0111 1101", "1100 0011 1011", "1111 0001 1100", "0101 1101 1111"]
+    pairs_map = spark.createDataFrame([("cycle", "S.X1", "S.Y1"), ("other", "S.Y1", "S.Z")], "name string, x string, y string")
+    found = []
+    for split in ([5], [1, 1, 1, 1, 1], [2, 3]):
+        root, state, done = tempfile.mkdtemp(prefix="linewise-logs-"), tempfile.mkdtemp(prefix="linewise-state-"), 0
+        for count in split:
+            for i in range(done, done + count):
+                levels = [f"{a},{b},{c}" for a, b, c in zip(*files[i].split())]
+                write_log(root, f"L1/20260105/{i}.csv", "TIME,S.X1,S.Y1,S.Z",
+                          [f"2026/01/05 {9 + i:02}:00:0{j}.000,{row}" for j, row in enumerate(levels)], t0 + dt.timedelta(hours=i))
+            done += count
+            assert incremental.run_detector(spark, root, pairs_map, state, debounce_n=3, policy=policy)
+        found.append(sorted(map(tuple, incremental.all_pairs(spark, state).collect())))
+    assert found[0] and found[0] == found[1] == found[2]

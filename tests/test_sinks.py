@@ -12,7 +12,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from linewise.plans.exports import format_ts_offset
-from linewise.sources import sinks
+from linewise.sources import logfiles, sinks
 from linewise.sources.tables import scan_csv_table
 
 
@@ -40,15 +40,21 @@ def test_pairs_append_and_group_by_file_name(spark):
     pairs = spark.createDataFrame(
         [("A/B", dt.datetime(2026, 1, 5, 8), dt.datetime(2026, 1, 5, 8, 0, 2), 2000),
          ("A:B", dt.datetime(2026, 1, 5, 9), dt.datetime(2026, 1, 5, 9, 0, 1), 1000),
-         (" 溶着 ", dt.datetime(2026, 1, 5, 10), dt.datetime(2026, 1, 5, 10, 0, 3), 3000)],
+         (" 溶着 ", dt.datetime(2026, 1, 5, 10), dt.datetime(2026, 1, 5, 10, 0, 3), 3000),
+         ("/x", dt.datetime(2026, 1, 5, 11), dt.datetime(2026, 1, 5, 11, 0, 4), 4000)],
         "name string, x_time timestamp_ntz, y_time timestamp_ntz, duration_ms bigint")
     out = os.path.join(new_dir(), "pairs")
     sinks.write_pairs(pairs, out)
     sinks.write_pairs(pairs, out)
-    back = sinks.read_pairs(spark, out).collect()
-    assert len(back) == 6
-    names = sorted({r.file_name for r in back})
-    assert names == ["A_B.csv", "溶着.csv"]
+    back = logfiles.read_pairs(spark, out).collect()
+    assert len(back) == 8
+    names = ["A_B.csv", "_x.csv", "溶着.csv"]
+    assert sorted({r.file_name for r in back}) == names
+    assert sorted(n for n in os.listdir(out) if not n.endswith(".crc")) == names
+    with open(os.path.join(out, "A_B.csv"), encoding="cp932") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "X_TIME,Y_TIME,DURATION_MS" and len(lines) == 5 and len(set(lines)) == 3
+    assert {r.series for r in logfiles.scan_pair_files(spark, out).collect()} == {"A_B", "_x", "溶着"}
     assert sorted(r.x_time for r in back if r.file_name == "溶着.csv") == ["2026-01-05 10:00:00.000"] * 2
 
 
