@@ -1,18 +1,20 @@
 """The detector as Structured Streaming queries over a folder of log files.
 
-Two queries, linked by a Parquet folder (one query cannot hold two
-``applyInPandasWithState`` steps):
+Two queries, linked by a Parquet folder:
 
 1. **edges**: new log files (``binaryFile`` stream, each file once, oldest
-   first, no age limit) -> long rows -> per-signal state holding the last
-   level -> rising edges -> X/Y events via the static signal map.
+   first, no age limit) -> long rows -> per micro-batch the same edge search
+   as in a batch job, continued from the last levels and undecided edges that
+   the previous micro-batch left -> X/Y events via the static signal map.
 2. **pairs**: events -> per-name state holding the open starts (FIFO or
    LIFO) -> pairs.
 
-Both keep their state in their checkpoints, so a stop and restart neither
-loses nor repeats work. Rows reach the state functions unsorted and in
-several chunks, so each group is gathered and sorted first. Open starts
-never expire; :func:`open_start_state` reads them back from the checkpoint.
+Both keep their state beside their checkpoints, so a stop and restart neither
+loses nor repeats work. The number of files in a micro-batch is limited, which
+bounds the rows that a task or a state function holds. Files whose name starts
+with '_' or '.' are invisible to file streams; use the batch detector for
+folders that have them. Open starts never expire; :func:`open_start_state`
+reads them back from the checkpoint.
 """
 
 from __future__ import annotations
@@ -28,36 +30,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linewise.functions.times import duration_ms, parse_time_text
-from linewise.operators.signal_map import mapped_signals, signal_sides
+from linewise.operators.carry import advance, load_carry, no_carry
+from linewise.operators.signal_map import edges_to_events, mapped_signals, signal_sides
 from linewise.sources.logfiles import qualified_root, signal_rows
 
 # The state functions run in Python workers; shipping them by value means
 # executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EDGE_STATE = "level int"
-EDGE_OUT = ("signal string, file_path string, row_no int, ts timestamp_ntz, "
-            "file_mtime timestamp, arrived timestamp")
+#: Log files, or files of events, that one micro-batch takes in.
+FILES_PER_BATCH = 10_000
+EVENT_SCHEMA = ("name string, io string, ts timestamp_ntz, signal string, file_path string, row_no int, "
+                "file_mtime timestamp, edge_mtime timestamp, edge_path string, run bigint, batch int")
 PAIR_STATE = "open array<bigint>, run bigint"
 PAIR_OUT = "name string, x_micros bigint, y_micros bigint"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 NO_AGE_LIMIT = "36500d"     # file age is not a reason to skip a late file
 
 
-def _edges_in_group(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    pdf = (pdf.drop_duplicates(["file_path", "row_no"])
-           .sort_values(["arrived", "file_mtime", "file_path", "row_no"], kind="stable"))
-    prior = int(state.get[0]) if state.exists else 0
-    level = pdf["level"].fillna(0).astype("int64")
-    prev = level.shift(1, fill_value=prior)
-    edges = pdf[(level == 1).to_numpy() & (prev == 0).to_numpy()]
-    state.update((int(level.iloc[-1]),))
-    yield edges[["signal", "file_path", "row_no", "ts", "file_mtime", "arrived"]]
-
-
 def file_rows_stream(spark: SparkSession, root: str, signals: DataFrame | None = None,
-                     glob: str = "*.csv", files_per_trigger: int | None = None) -> DataFrame:
+                     glob: str = "*.csv", files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Long rows of log files as they arrive under ``root``, each file once.
 
     Files are taken oldest first and never skipped for their age; the
@@ -65,33 +57,42 @@ def file_rows_stream(spark: SparkSession, root: str, signals: DataFrame | None =
     """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-              .option("maxFileAge", NO_AGE_LIMIT).option("latestFirst", False))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+              .option("maxFileAge", NO_AGE_LIMIT).option("latestFirst", False)
+              .option("maxFilesPerTrigger", files_per_trigger))
     return signal_rows(reader.load(root), qualified_root(spark, root), signals)
 
 
-def edge_stream(spark: SparkSession, root: str, signal_map: DataFrame | None = None,
-                glob: str = "*.csv", files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming rising edges of the log files arriving under ``root``.
+def detect_edges(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
+                 signal_map: DataFrame | None = None, debounce_n: int = 1, run_no: int = 0,
+                 glob: str = "*.csv", files_per_trigger: int = FILES_PER_BATCH) -> None:
+    """Take in the log files that arrived under ``root`` and add what they hold to ``out_dir``.
 
-    With ``signal_map`` only mapped signals are tracked.
+    With ``signal_map`` these are the events of its cycle names, else the
+    rising edges of all signals; each micro-batch adds a folder ``batch=<n>``.
+    ``debounce_n`` is as in the batch detector, across files, micro-batches and
+    restarts.
     """
     wanted = mapped_signals(signal_map) if signal_map is not None else None
-    rows = file_rows_stream(spark, root, wanted, glob, files_per_trigger)
-    rows = rows.select("signal", "file_path", "row_no", "file_mtime", "level",
-                       parse_time_text(F.col("time_text")).alias("ts"),
-                       F.current_timestamp().alias("arrived"))
-    return rows.groupBy("signal").applyInPandasWithState(
-        _edges_in_group, EDGE_OUT, EDGE_STATE, "append", GroupStateTimeout.NoTimeout)
 
+    def take_in(rows: DataFrame, batch: int) -> None:
+        session, target = rows.sparkSession, f"{out_dir}/batch={batch:08d}"
+        if _exists(session, f"{target}/_SUCCESS"):     # finished before a restart
+            return
+        earlier = [run for run in _batches(session, f"{checkpoint}/carry") if run < f"batch={batch:08d}"]
+        before = load_carry(session, f"{checkpoint}/carry/{earlier[-1]}") if earlier else no_carry(session)
+        edges, carry = advance(rows.withColumn("device_id", F.lit(None).cast("string")), before, debounce_n, wanted)
+        carry.save(f"{checkpoint}/carry/batch={batch:08d}")
+        if signal_map is None:
+            found = edges.select("signal", F.col("edge_path").alias("file_path"), "row_no", "ts")
+        else:
+            # One name's events stay in one file, so that the pairing takes them in together.
+            found = (edges_to_events(edges, signal_sides(signal_map))
+                     .withColumn("run", F.lit(run_no).cast("bigint")).repartition("name"))
+        found.write.mode("overwrite").parquet(target)
 
-def event_stream(edges: DataFrame, signal_map: DataFrame) -> DataFrame:
-    """X/Y events of streamed edges (a stateless join with the static map)."""
-    timed = edges.filter(F.col("ts").isNotNull())
-    return (timed.join(signal_sides(signal_map), "signal")
-            .select("name", "io", "ts", "signal", "file_path", "row_no", "file_mtime", "arrived",
-                    F.lit(0).cast("bigint").alias("run")))
+    query = (file_rows_stream(spark, root, wanted, glob, files_per_trigger).writeStream.foreachBatch(take_in)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def match_sequence(opened: list[int], io: np.ndarray, t: np.ndarray, policy: str):
@@ -129,8 +130,8 @@ def _pairing_fn(policy: str, latest_only: bool):
     def pair_group(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(chunks), ignore_index=True)
         pdf["io_order"] = (pdf["io"] != "X").astype("int64")
-        pdf = pdf.sort_values(["run", "arrived", "file_mtime", "file_path", "ts_micros", "io_order",
-                               "signal", "row_no"], kind="stable", na_position="first")
+        pdf = pdf.sort_values(["run", "batch", "file_mtime", "file_path", "edge_mtime", "edge_path",
+                               "ts_micros", "io_order", "signal", "row_no"], kind="stable", na_position="first")
         if state.exists:
             opened, last_run = list(state.get[0] or []), int(state.get[1])
         else:
@@ -171,6 +172,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _batches(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the micro-batch folders in ``folder``, oldest first."""
+    if not _exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(s.getPath().getName() for s in found if s.getPath().getName().startswith("batch="))
+
+
 def micros_to_ntz(col: str) -> F.Column:
     return F.timestamp_add("MICROSECOND", F.col(col),
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
@@ -205,28 +215,30 @@ def carried_event_rows(carried: DataFrame) -> DataFrame:
         "name", F.lit("X").alias("io"), F.col("x_time").alias("ts"), F.lit("").alias("signal"),
         F.lit("").alias("file_path"), F.lit(None).cast("int").alias("row_no"),
         F.lit(None).cast("timestamp").alias("file_mtime"),
-        F.lit("1970-01-01 00:00:00").cast("timestamp").alias("arrived"),
-        F.lit(0).cast("bigint").alias("run"))
+        F.lit(None).cast("timestamp").alias("edge_mtime"), F.lit(None).cast("string").alias("edge_path"),
+        F.lit(0).cast("bigint").alias("run"), F.lit(-1).alias("batch"))
 
 
 def detector_runs(spark: SparkSession, root: str, signal_map: DataFrame, work: str,
                   policy: str = "fifo", latest_only: bool = False, run_no: int = 0,
-                  carried: DataFrame | None = None) -> None:
+                  carried: DataFrame | None = None, debounce_n: int = 1,
+                  files_per_trigger: int = FILES_PER_BATCH) -> None:
     """One run of both queries: edges/events, then pairs, each to completion.
 
     ``carried`` open starts, given on the first run, are queued before any
     logged event.
     """
-    events = event_stream(edge_stream(spark, root, signal_map), signal_map)
-    events = events.withColumn("run", F.lit(run_no).cast("bigint"))
-    run_available(events, f"{work}/events", f"{work}/chk_events")
+    detect_edges(spark, root, f"{work}/events", f"{work}/chk_events", signal_map, debounce_n, run_no,
+                 files_per_trigger=files_per_trigger)
     if carried is not None:
         carried_event_rows(carried).write.mode("overwrite").parquet(f"{work}/carried")
-    schema = spark.read.parquet(f"{work}/events").schema
-    stream = spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT).parquet(f"{work}/events")
-    if carried is not None or _exists(spark, f"{work}/carried"):
-        stream = stream.unionByName(
-            spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT).parquet(f"{work}/carried"))
+    if not _exists(spark, f"{work}/events"):
+        return                                          # no log file has arrived yet
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFileAge", NO_AGE_LIMIT)
+    stream = reader.option("maxFilesPerTrigger", files_per_trigger).parquet(f"{work}/events")
+    if _exists(spark, f"{work}/carried"):
+        reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFileAge", NO_AGE_LIMIT)
+        stream = stream.unionByName(reader.parquet(f"{work}/carried"))
     run_available(pair_stream(stream, policy, latest_only), f"{work}/pairs", f"{work}/chk_pairs")
 
 
@@ -253,9 +265,4 @@ def edge_count_stream(spark: SparkSession, edges_dir: str, out_dir: str, checkpo
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest published counts table of :func:`edge_count_stream`."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = sorted(st.getPath().toString() for st in fs.listStatus(p)
-                     if st.getPath().getName().startswith("batch="))
-    return spark.read.parquet(batches[-1])
+    return spark.read.parquet(f"{out_dir}/{_batches(spark, out_dir)[-1]}")

@@ -14,6 +14,7 @@ import pytest
 
 from linewise.plans import incremental
 from linewise.sources import logfiles
+from linewise.streaming import detector
 
 LINES_A = ["2026/01/05 08:00:00.000,0,0,0", "2026/01/05 08:00:01.000,1,0,0",
            "2026/01/05 08:00:02.500,1,1,0", "ERR,0,0,1"]
@@ -129,7 +130,7 @@ def test_debounced_runs_equal_one_batch(spark, policy):
     files = ["0010 1110 0110", "1011 0111 1101", "1100 0011 1011", "1111 0001 1100", "0101 1101 1111"]
     pairs_map = spark.createDataFrame([("cycle", "S.X1", "S.Y1"), ("other", "S.Y1", "S.Z")], "name string, x string, y string")
     found = []
-    for split in ([5], [1, 1, 1, 1, 1], [2, 3]):
+    for split in ([5], [2, 1, 2]):
         root, state, done = tempfile.mkdtemp(prefix="linewise-logs-"), tempfile.mkdtemp(prefix="linewise-state-"), 0
         for count in split:
             for i in range(done, done + count):
@@ -139,4 +140,7 @@ def test_debounced_runs_equal_one_batch(spark, policy):
             done += count
             assert incremental.run_detector(spark, root, pairs_map, state, debounce_n=3, policy=policy)
         found.append(sorted(map(tuple, incremental.all_pairs(spark, state).collect())))
+    work = tempfile.mkdtemp(prefix="linewise-stream-")
+    detector.detector_runs(spark, root, pairs_map, work, policy, debounce_n=3, files_per_trigger=2)
+    found.append(sorted(map(tuple, detector.pairs_table(spark.read.parquet(f"{work}/pairs")).collect())))
     assert found[0] and found[0] == found[1] == found[2]
