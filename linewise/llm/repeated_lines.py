@@ -1,10 +1,9 @@
 """Remove groups of lines that already occurred earlier in the corpus.
 
-Texts are cut into chunks of lines where a hash over two neighbouring lines
-says so. The cuts follow from the content, so a line that is added or lost moves no
-cut beyond its neighbours, and a shared block falls into the same chunks
-everywhere. Chunks of two lines or more that recur are compared byte by byte and
-all but the first are removed.
+Every two neighbouring lines are looked up, wherever they stand. A group of two
+lines or more that occurs again consists of such pairs, so it is found whole,
+whatever surrounds it. Pairs that recur are compared byte by byte and all but the
+first are removed.
 """
 
 from __future__ import annotations
@@ -21,50 +20,42 @@ from linewise.llm.key_filter import contains, key_filter
 from linewise.llm.settle import document_order, earliest, later_occurrences
 from linewise.tables import read_table
 
-#: One pair of neighbouring lines in so many ends a chunk.
-CUT_EVERY = 3
 
+def line_pairs(texts: pa.Array) -> tuple[th.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Lines of the texts, and the first line, number of lines and hash of each pair of neighbours.
 
-def line_chunks(texts: pa.Array) -> tuple[th.Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Lines of the texts, and the first line, end line and hash of each chunk of two lines or more."""
+    If one line fills three places or more in a row, its second pair overlaps an equal
+    one and is not listed; the first pair then stands for three lines. So the
+    first occurrence of a pair never removes a part of itself.
+    """
     lines = th.split_words(texts, b"\n")
-    n = len(lines.hashes)
-    if not n:
-        return lines, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    pair = th.mix(lines.hashes[:-1] * np.uint64(3) + lines.hashes[1:])
-    starts = np.zeros(n, bool)
-    starts[1:] = np.roll(pair, 1)[:n - 1] % np.uint64(CUT_EVERY) == 0
-    starts[:2] = False
-    starts[lines.first[:-1][lines.counts > 0]] = True
-    # A cut looks at the two lines before it; at a text's second line there is only one.
-    second = lines.first[:-1][lines.counts > 1] + 1
-    starts[second] = False
-    first = np.flatnonzero(starts)
-    end = np.append(first[1:], n)
-    place = np.arange(n) - np.repeat(first, end - first)
-    powers = np.cumprod(np.full(place.max() + 1, np.uint64(0xD1342543DE82EF95)))
-    hashes = th.mix(np.add.reduceat(lines.hashes * powers[place], first) + (end - first).astype(np.uint64))
-    many = end - first > 1
-    return lines, first[many], end[many], hashes[many]
-
-
-def _chunk_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first, hashes = th.window_hashes(lines, 2)
+    equal = np.zeros(len(lines.hashes) + 2, bool)
+    equal[first] = lines.hashes[first] == lines.hashes[first + 1]
+    opens = equal & ~np.roll(equal, 1)
+    second = equal & np.roll(opens, 1)
+    listed = ~second[first]
+    return lines, first[listed], 2 + second[first[listed] + 1], hashes[listed]
+
+
+def _pair_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in th.chunks(batches):
-        hashes, n = np.unique(line_chunks(batch.column("text"))[3], return_counts=True)
+        hashes, n = np.unique(line_pairs(batch.column("text"))[3], return_counts=True)
         yield pa.RecordBatch.from_pydict({"hash": th.signed(hashes), "n": pa.array(n, pa.int64())})
 
 
 def _repeat_rows(repeated):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in th.chunks(batches):
-            lines, first, end, hashes = line_chunks(batch.column("text"))
+            lines, first, n, hashes = line_pairs(batch.column("text"))
             keys = batch.column("key").to_numpy()
             rank, once = document_order(batch.column("doc_id"), keys)
             text = lines.text_of()[first]
             likely = contains(repeated.value, hashes) & once[text]
-            first, end, hashes, text = first[likely], end[likely], hashes[likely], text[likely]
+            first, n, text = first[likely], n[likely], text[likely]
             raw = lines.data.tobytes()
-            pieces = [raw[a:b] for a, b in zip(lines.starts[first].tolist(), lines.ends[end - 1].tolist())]
+            ends = (lines.starts[first], lines.ends[first], lines.starts[first + 1], lines.ends[first + 1])
+            pieces = [raw[a:b] + b"\n" + raw[c:d] for a, b, c, d in zip(*(x.tolist() for x in ends))]
             numbers = {}
             same = np.array([numbers.setdefault(piece, len(numbers)) for piece in pieces], np.int64)
             open_ = earliest(same, (rank[text] << 32) + first)
@@ -73,7 +64,7 @@ def _repeat_rows(repeated):
                 "key": pa.array(keys[text]),
                 "piece": pa.array([piece if o else None for piece, o in zip(pieces, open_)], pa.binary()),
                 "place": pa.array(first - lines.first[text], pa.int32()),
-                "n": pa.array(end - first, pa.int32()),
+                "n": pa.array(n, pa.int32()),
                 "settled": pa.array(~open_),
             })
     return rows
@@ -95,16 +86,16 @@ def _keep_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Drop from ``docs`` (doc_id, text) each chunk of lines that occurs earlier, too.
+    """Drop from ``docs`` (doc_id, text) each group of two lines or more that occurs earlier, too.
 
     Earlier is a smaller doc_id (null is least), or a smaller line of the same
     document. Returns ``doc_id``, ``n_lines`` (lines that are not empty), ``n_removed`` and the
     ``text`` that is left. Rows equal in id and text are one document: none is a
-    repeat of another. Single lines are never removed, however common. Null texts
-    stay null; other columns are ignored.
+    repeat of another. Single lines are never removed, however common. Empty lines
+    between others do not count and stay. Null texts stay null; other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    counts = docs.select("text").mapInArrow(_chunk_hashes, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(_pair_hashes, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
     rows = docs.mapInArrow(_repeat_rows(key_filter(counts.where("n > 1"), "hash")),
                            "doc_id bigint, key bigint, piece binary, place int, n int, settled boolean")
     gone = (later_occurrences(rows, ["piece"], ["doc_id", "key", "place"]).groupBy("key")

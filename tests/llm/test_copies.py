@@ -78,6 +78,37 @@ def test_repeated_lines(table, words):
     assert remove_repeated_lines(table([])).count() == 0
 
 
+def without_repeated_pairs(rows):
+    seen, result = set(), {}
+    for i, text in sorted(rows):
+        lines = text.split("\n")
+        gone = [False] * len(lines)
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            if pair in seen:
+                gone[k:k + 2] = [True] * 2
+            seen.add(pair)
+        result[i] = "\n".join(line for line, g in zip(lines, gone) if not g)
+    return result
+
+
+def test_short_shared_blocks_leave_no_line(table, words):
+    lines = lambda n: [" ".join(words(6)) for _ in range(n)]
+    blocks = [lines(n) for n in (2, 3, 4, 5, 6) * 4]
+    rows = [(i, "\n".join(lines(3) + block + lines(4))) for i, block in enumerate(blocks * 3)]
+    rows += [(100, "\n".join(lines(40))), (102, "\n".join(lines(1) + blocks[0][:1] + lines(1)))]
+    rows.append((101, rows[-2][1]))
+    found = {r.doc_id: r for r in remove_repeated_lines(table(rows).repartition(5)).collect()}
+    assert {i: r.text for i, r in found.items()} == without_repeated_pairs(rows)
+    assert all(found[i].n_removed == (len(blocks[i % 20]) if i >= 20 else 0) for i in range(60))
+    assert found[101].n_removed == 40 and found[102].n_removed == 0
+
+
+def test_one_line_many_times_in_a_row(table):
+    rows = [(1, "x\nx\nx"), (2, "y\ny\ny\ny\ny"), (3, "a\nx\nx\nx\nb"), (4, "z\nz")]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(table(rows)).collect()}
+    assert found == {1: "x\nx\nx", 2: "y\ny", 3: "a\nb", 4: "z\nz"}
+
+
 def test_benchmark_passages_with_changed_words(spark, table, words):
     long, short, tiny = words(40), words(8), words(3)
     items = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(long)), (3, " ".join(short)), (4, " ".join(tiny)), (5, None),
