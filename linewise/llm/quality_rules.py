@@ -19,14 +19,19 @@ from linewise.tables import read_table
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: Measures and the least value that is ever held against a document.
-MEASURES = {"symbol_share": 0.05, "repeated_line_share": 0.3, "word_length": 10.0}
+#: Each measure is a count per unit of size. Its margin is added to every limit, so that a group of
+#: spotless documents does not condemn a small blemish.
+MEASURES = {"symbol_share": ("n_symbols", "word_chars", 0.01),
+            "repeated_line_share": ("n_dup_lines", "n_lines", 0.05),
+            "word_length": ("word_chars", "n_words", 0.5)}
 #: Bounds of sketch buckets grow by this ratio, which is the relative error of a quantile.
 RATIO = 1.05
 #: A limit is this many times the distance between median and upper quantile above the median.
-UPPER, REACH = 0.75, 4.0
-#: Groups with fewer documents use the sketch of their language.
-MIN_GROUP = 200
+UPPER, REACH = 0.9, 2.0
+#: The limit of a language counts as much as so many documents of the group itself.
+COMMON_WEIGHT = 200
+#: Counts vary by chance: so many standard deviations above the expected count are usual.
+CHANCE = 2.0
 
 _BLANK = r"[^\x20\x09-\x0D]"
 
@@ -69,14 +74,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def _measure_columns() -> dict[str, Column]:
-    return {"symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-            "repeated_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-            "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1))}
+    return {name: F.col(count) / F.greatest(size, F.lit(1)) for name, (count, size, _) in MEASURES.items()}
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Upper limit of each measure per language and source, from merged sketches.
 
+    The fewer documents a group has, the nearer its limit is to that of its language.
     Returns ``lang``, ``source``, ``measure``, ``upper``. Null languages and sources are
     groups of their own.
     """
@@ -93,7 +97,10 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     found = groups.join(own.select(F.col("lang").alias("gl"), F.col("source").alias("gs"), F.col("measure").alias("gm"), "upper"),
                         F.col("lang").eqNullSafe(F.col("gl")) & F.col("source").eqNullSafe(F.col("gs")) & (F.col("measure") == F.col("gm")))
     found = found.join(common, F.col("lang").eqNullSafe(F.col("l")) & (F.col("measure") == F.col("m")))
-    return found.select("lang", "source", "measure", F.when(F.col("rows") >= MIN_GROUP, F.col("upper")).otherwise(F.col("common")).alias("upper"))
+    own_share = F.col("rows") / (F.col("rows") + COMMON_WEIGHT)
+    margin = F.create_map(*(F.lit(x) for name, (_, _, margin) in MEASURES.items() for x in (name, margin)))[F.col("measure")]
+    return found.select("lang", "source", "measure",
+                        (own_share * F.col("upper") + (1 - own_share) * F.col("common") + margin).alias("upper"))
 
 
 def _quantiles(sketch: DataFrame, group: list[str]) -> DataFrame:
@@ -110,10 +117,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """Measure every row of ``docs`` (doc_id, text, lang, source) and say which to keep.
 
     ``base_failed`` marks texts of under 10 words or with over 20 % repeated
-    words. The others are kept unless a measure is above both its adaptive
-    limit and its floor in ``MEASURES``; a verdict needs both, so that a group
-    of spotless documents does not condemn a small blemish. Null
-    and empty texts have no words and fail. Repeated rows are judged alike.
+    words. The others are kept unless a measure is above the limit of their own
+    language and source by more than chance: in a short text, one repeated line
+    is a large share but says little. Null and empty texts have no words and fail. Repeated rows are judged alike.
     """
     measured = text_measures(docs).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
@@ -123,8 +129,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     limits = limits.select("l", "s", *(F.col(name).alias(f"{name}_limit") for name in MEASURES))
     joined = measured.join(limits, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
     outside = F.lit(False)
-    for name, floor in MEASURES.items():
-        outside |= F.col(name) > F.greatest(F.coalesce(f"{name}_limit", F.lit(floor)), F.lit(floor))
+    for name, (count, size, _) in MEASURES.items():
+        usual = F.col(f"{name}_limit") * F.greatest(size, F.lit(1))
+        outside |= F.col(count) > usual + CHANCE * F.sqrt(usual + 1)
     return joined.withColumn("kept", ~F.col("base_failed") & ~outside).drop("l", "s")
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from linewise.llm.chat_tokens import escape, format_chats, read_chats, unescape
-from linewise.llm.quality_rules import judge_quality
+from linewise.llm.quality_rules import adaptive_limits, judge_quality
 from linewise.llm.source_mix import mix_sources
 from linewise.llm.text_language import UNKNOWN, learn_languages, predict_languages
 from linewise.llm.token_files import encode_documents
@@ -52,6 +52,27 @@ def test_quality_rules_adapt(table, words):
     assert judge_quality(table([])).count() == 0
 
 
+def test_each_group_sets_its_own_quality_limits(table, words):
+    lines = lambda n: "\n".join(" ".join(words(6)) for _ in range(n))
+    plain = [(i, lines(15), "en", "a") for i in range(1500)]
+    marked = lambda n: " ".join(w + "#" * (i < n) for i, w in enumerate(words(60)))
+    code = [(3000 + i, marked(12), "en", "code") for i in range(150)]
+    odd = {2000: marked(12), 2001: lines(15) + "\nx" * 6, 2002: " ".join(a + b[:3] for a, b in zip(words(60), words(60)))}
+    usual = {2010: marked(1), 2011: lines(4) + "\nx\nx"}
+    found = {r.doc_id: r for r in judge_quality(table(plain + code + [(i, t, "en", "a") for i, t in (odd | usual).items()])).collect()}
+    assert found[2000].symbol_share < 0.05 and found[2001].repeated_line_share < 0.3 and found[2002].word_length < 10
+    assert not any(found[i].kept or found[i].base_failed for i in odd)
+    assert all(found[row[0]].kept for row in plain + code) and all(found[i].kept for i in usual)
+
+
+def test_quality_limits_change_smoothly_with_group_size(spark):
+    rows = [("en", "a", 0.0)] * 5000 + [("en", "b", 0.2)] * 199 + [("en", "c", 0.2)] * 201 + [("en", "d", 0.2)] * 5
+    measured = spark.createDataFrame([(*r, 0.0, 5.0) for r in rows], "lang string, source string, symbol_share double, "
+                                     "repeated_line_share double, word_length double")
+    upper = {r.source: r.upper for r in adaptive_limits(measured).where("measure = 'symbol_share'").collect()}
+    assert 0 < upper["a"] < upper["d"] < upper["b"] < upper["c"] < upper["b"] + 0.001
+
+
 def test_token_files_hold_the_tokenizers_ids(table, words):
     from tokenizers import Tokenizer
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
