@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linewise.llm.benchmark_overlap import benchmark_overlaps
 from linewise.llm.near_copies import near_copies
 from linewise.llm.source_mix import mix_sources
+from linewise.llm.text_hash import row_key
 from linewise.llm.text_language import UNKNOWN, learn_languages, predict_languages
 from linewise.llm.token_files import encode_documents
 from linewise.session import cut_lineage
@@ -30,21 +31,23 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-copies."""
-    firsts = near_copies(docs).where("is_first").select("doc_id").distinct()
-    return docs.join(firsts.withColumnRenamed("doc_id", "kept"), F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    """Keep the first document of each group of near-copies, and one of several equal rows."""
+    firsts = near_copies(docs).where("is_first").groupBy("key").agg(F.min("row_key").alias("row_key")).select("row_key")
+    kept = docs.select("*", row_key()).join(firsts, "row_key", "left_semi")
+    return kept.groupBy("row_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain passages of the benchmark."""
-    leaks = benchmark_overlaps(docs, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak")), "left_anti")
+    leaks = benchmark_overlaps(docs, read_table(spark, tables_dir, "benchmark")).select("row_key").distinct()
+    return docs.select("*", row_key()).join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share; a document taken twice is two rows."""
-    taken = mix_sources(docs).where("repeats > 0").select(F.col("doc_id").alias("taken"), "repeats").distinct()
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken")))
+    taken = mix_sources(docs).where("repeats > 0").select("row_key", F.col("source").alias("of"), "repeats").distinct()
+    rows = docs.select("*", row_key())
+    return (rows.join(taken, (rows["row_key"] == taken["row_key"]) & F.col("source").eqNullSafe(F.col("of")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(*docs.columns))
 
 

@@ -76,12 +76,12 @@ def _hit_rows(wanted, masks):
             text = words.text_of()[at]
             has = np.unique(text)
             bounds = np.searchsorted(text, np.append(has, len(batch)))
-            row = batch.select(["doc_id"]).take(pa.array(has, pa.int64()))
+            row = batch.select(["doc_id", "row_key"]).take(pa.array(has, pa.int64()))
             parts = [words.hashes[words.first[i]:words.first[i + 1]] for i in has]
             sizes = np.cumsum([0, *(len(p) for p in parts)])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": row.column("doc_id").cast(pa.int64()),
-                "key": th.signed(th.mix(th.id_hashes(row.column("doc_id")) ^ th.text_hashes(words)[has])),
+                "row_key": row.column("row_key"),
                 "words": th.blobs(np.concatenate([np.zeros(0, np.uint64), *parts]), sizes),
                 "seeds": th.lists(th.signed(seed), bounds),
                 "places": th.lists(pa.array(at - words.first[text], pa.int64()), bounds)})
@@ -111,7 +111,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [overlap(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), s) for a, b, s in zip(
             batch.column("words").to_pylist(), batch.column("item_words").to_pylist(), batch.column("shift").to_pylist())]
         first, n, equal = (pa.array([p[i] for p in parts], pa.int64()) for i in range(3))
-        out = pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"),
+        out = pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"), "item_id": batch.column("item_id"),
                                           "first_word": first, "n_words": n, "n_equal": equal})
         yield out.filter(pa.compute.greater(n, 0))
 
@@ -120,7 +120,8 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Overlaps of ``docs`` (doc_id, text) with the benchmark ``items`` (item_id, text).
 
     Returns one row per document and item with an overlap: ``doc_id``, ``item_id``,
-    ``first_word``, ``n_words`` and ``n_equal`` of the longest one. Case and ASCII
+    ``first_word``, ``n_words`` and ``n_equal`` of the longest one, and ``row_key``, which tells
+    documents apart if ids are null or repeated (see ``text_hash.row_key``). Case and ASCII
     punctuation do not count. Items with the same words are reported under
     their least id. Items of fewer than 12 words must occur nearly whole, and
     those under 5 words, null and empty ones are never found. Repeated rows
@@ -134,18 +135,18 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     short = sorted(row.n for row in known.where(F.col("n") < SPAN).select("n").distinct().collect())
     marks = cut_lineage(known.select("item", "words").mapInArrow(_item_seeds, "item bigint, seed bigint, item_place bigint"), "seeds")
     hits = cut_lineage(th.map_texts(
-        docs.select("doc_id", "text"), _hit_rows(key_filter(marks, "seed"), MASKS + tuple("1" * n for n in short)),
-        "doc_id bigint, key bigint, words binary, seeds array<bigint>, places array<bigint>"), "hits")
-    spots = (hits.select("key", F.explode(F.arrays_zip(F.col("seeds").alias("seed"), F.col("places").alias("place"))).alias("spot"))
-             .select("key", "spot.seed", "spot.place"))
-    pairs = spots.join(marks, "seed").select("key", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+        docs.select("doc_id", "text", th.row_key()), _hit_rows(key_filter(marks, "seed"), MASKS + tuple("1" * n for n in short)),
+        "doc_id bigint, row_key bigint, words binary, seeds array<bigint>, places array<bigint>"), "hits")
+    spots = (hits.select("row_key", F.explode(F.arrays_zip(F.col("seeds").alias("seed"), F.col("places").alias("place"))).alias("spot"))
+             .select("row_key", "spot.seed", "spot.place"))
+    pairs = spots.join(marks, "seed").select("row_key", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
     laid = (pairs.join(known.select("item", "item_id", F.col("words").alias("item_words")), "item")
-            .join(hits.select("key", "doc_id", "words").dropDuplicates(["key"]), "key"))
-    found_ = laid.select("doc_id", "item_id", "words", "item_words", "shift").mapInArrow(
-        _verify, "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, n_equal bigint")
+            .join(hits.select("row_key", "doc_id", "words").dropDuplicates(["row_key"]), "row_key"))
+    found_ = laid.select("doc_id", "row_key", "item_id", "words", "item_words", "shift").mapInArrow(
+        _verify, "doc_id bigint, row_key bigint, item_id bigint, first_word bigint, n_words bigint, n_equal bigint")
     best = F.max(F.struct("n_words", "n_equal", (-F.col("first_word")).alias("before"))).alias("best")
-    return found_.groupBy("doc_id", "item_id").agg(best).select(
-        "doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.n_words", "best.n_equal")
+    return found_.groupBy("doc_id", "row_key", "item_id").agg(best).select(
+        "doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.n_words", "best.n_equal", "row_key")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

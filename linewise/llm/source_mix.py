@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.operators.ranking import global_rank
+from linewise.llm.text_hash import row_key
 from linewise.session import cut_lineage
 from linewise.tables import read_table
 
@@ -87,13 +88,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (words that the
     source should give), ``repeats`` (times the document is taken) and
-    ``taken`` (words taken). All documents of a source are taken equally often, and
+    ``taken`` (words taken) and ``row_key`` (see ``text_hash.row_key``). All documents of a source are taken equally often, and
     those under its hash limit once more. Rows with the same doc_id are taken
     alike; null ids share one hash; documents without words count for nothing.
     Other columns are ignored.
     """
     sized = cut_lineage(docs.select(
-        "doc_id", "source", F.size(word_array(F.col("text"))).cast("bigint").alias("size"),
+        "doc_id", "source", F.size(word_array(F.col("text"))).cast("bigint").alias("size"), row_key(),
         F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS).alias("hash")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -105,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
     repeats = (F.col("whole") + (F.col("hash") < F.col("limit")).cast("bigint")).cast("bigint")
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "source", "size", "source_size", "target", repeats.alias("repeats"),
-                    (F.col("size") * repeats).alias("taken")))
+                    (F.col("size") * repeats).alias("taken"), "row_key"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes that end a word: space and the ASCII controls from tab to carriage return.
@@ -39,6 +40,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(256, dtype=np.uint64))
 
 
+def row_key() -> Column:
+    """A hash of ``doc_id`` and ``text`` that tells rows apart if ids are null or repeated."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def map_texts(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """``rows.mapInArrow`` with at most ``BATCH_ROWS`` rows in a batch.
 
