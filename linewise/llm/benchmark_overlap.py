@@ -20,11 +20,12 @@ from linewise.llm.key_filter import contains, key_filter
 from linewise.session import cut_lineage
 from linewise.tables import read_table
 
-#: Word positions that each seed looks at (1) and ignores (0).
-MASKS = ("111101100101", "110011011011", "101110011101")
-SPAN = len(MASKS[0])
-#: Items shorter than a mask must occur as a whole; those under this length are not looked for.
-MIN_ITEM_WORDS = 5
+#: Word positions that each seed looks at (1) and ignores (0), by the least words of the items that use them.
+#: Whichever words an overlap allows to differ, a seed at some place ignores them all.
+MASKS = {11: ("111010111", "11010011011", "110011100101"), 7: ("0110111", "1101110", "1011101", "1111011"),
+         6: ("111111",), 5: ("11111",)}
+#: Shorter items are not looked for.
+MIN_ITEM_WORDS = min(MASKS)
 #: Of so many words in a row, at least this many must agree.
 OVERLAP_WORDS, OVERLAP_EQUAL = 13, 11
 
@@ -34,17 +35,22 @@ def _words(texts: pa.Array) -> th.Words:
     return th.split_words(pa.compute.utf8_lower(texts.cast(pa.large_string())), th.NON_ALPHANUMERIC)
 
 
+def masks_for(item_words: int) -> tuple[str, ...]:
+    """The masks for items of so many words."""
+    return next(masks for least, masks in MASKS.items() if item_words >= least)
+
+
 def seeds(words: th.Words, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Position and hash of each seed of the texts, for all masks."""
     places, hashes = [], []
     for mask in masks:
         at, _ = th.window_hashes(words, len(mask))
-        total = np.full(len(at), th.mix(np.array([int(mask, 2)], np.uint64))[0])
+        total = np.full(len(at), th.mix(np.array([int("1" + mask, 2)], np.uint64))[0])
         for i in np.flatnonzero(np.array(list(mask)) == "1"):
             total = total * np.uint64(0xD1342543DE82EF95) + words.hashes[at + i]
         places.append(at)
         hashes.append(th.mix(total))
-    return np.concatenate(places), np.concatenate(hashes)
+    return np.concatenate([np.zeros(0, np.int64), *places]), np.concatenate([np.zeros(0, np.uint64), *hashes])
 
 
 def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +66,7 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for item, blob in zip(batch.column("item").to_pylist(), batch.column("words").to_pylist()):
             hashes = np.frombuffer(blob, np.uint64)
             words = th.Words(hashes, None, None, np.array([0, len(hashes)]), None)
-            at, seed = seeds(words, MASKS if len(hashes) >= SPAN else ("1" * len(hashes),))
+            at, seed = seeds(words, masks_for(len(hashes)))
             yield pa.RecordBatch.from_pydict({"item": pa.array([item] * len(at), pa.int64()), "seed": th.signed(seed),
                                               "item_place": pa.array(at, pa.int64())})
 
@@ -123,8 +129,8 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``first_word``, ``n_words`` and ``n_equal`` of the longest one, and ``row_key``, which tells
     documents apart if ids are null or repeated (see ``text_hash.row_key``). Case and ASCII
     punctuation do not count. Items with the same words are reported under
-    their least id. Items of fewer than 12 words must occur nearly whole, and
-    those under 5 words, null and empty ones are never found. Repeated rows
+    their least id. Items of fewer than 13 words must occur whole, but for one word
+    from 7 words on. Those under 5 words, null and empty ones are never found. Repeated rows
     give one result; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -132,10 +138,11 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
         items.select("item_id", "text"), _item_rows, "item_id bigint, item bigint, n bigint, words binary")
         .where(F.col("n") >= MIN_ITEM_WORDS)
         .groupBy("item", "n", "words").agg(F.min("item_id").alias("item_id")), "items")
-    short = sorted(row.n for row in known.where(F.col("n") < SPAN).select("n").distinct().collect())
+    sizes = known.select(F.least("n", F.lit(max(MASKS))).alias("n")).distinct().collect()
+    masks = tuple(sorted({mask for row in sizes for mask in masks_for(row.n)}))
     marks = cut_lineage(known.select("item", "words").mapInArrow(_item_seeds, "item bigint, seed bigint, item_place bigint"), "seeds")
     hits = cut_lineage(th.map_texts(
-        docs.select("doc_id", "text", th.row_key()), _hit_rows(key_filter(marks, "seed"), MASKS + tuple("1" * n for n in short)),
+        docs.select("doc_id", "text", th.row_key()), _hit_rows(key_filter(marks, "seed"), masks),
         "doc_id bigint, row_key bigint, words binary, seeds array<bigint>, places array<bigint>"), "hits")
     spots = (hits.select("row_key", F.explode(F.arrays_zip(F.col("seeds").alias("seed"), F.col("places").alias("place"))).alias("spot"))
              .select("row_key", "spot.seed", "spot.place"))

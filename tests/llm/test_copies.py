@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 
 from linewise.llm import text_hash as th
@@ -121,3 +123,13 @@ def test_benchmark_passages_with_changed_words(spark, table, words):
     assert found[1, 1].first_word == 30 and found[1, 1].n_words == found[1, 1].n_equal == 40
     assert found[2, 1].n_equal == 36
     assert benchmark_overlaps(docs, items.limit(0)).count() == benchmark_overlaps(docs.limit(0), items).count() == 0
+
+
+def test_benchmark_passages_with_any_words_changed(spark, table, words):
+    items = {n: words(n) for n in range(5, 17)}
+    allowed = {n: 0 if n < 7 else 1 if n < 13 else 2 for n in items}
+    cases = [(n, places) for n in items for k in range(4) for places in combinations(range(n), k) if k <= allowed[n] + (n < 13)]
+    docs = table([(i, " ".join(words(5) + changed(items[n], places) + words(5))) for i, (n, places) in enumerate(cases)])
+    found = {(r.doc_id, r.item_id) for r in benchmark_overlaps(
+        docs, spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id bigint, text string")).collect()}
+    assert found == {(i, n) for i, (n, places) in enumerate(cases) if len(places) <= allowed[n]}
