@@ -31,9 +31,9 @@ END_ID = 1
 SPECIAL = "<|endoftext|>"
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The tokenizer never joins characters across these parts, so each can be encoded alone.
-PARTS = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
+PARTS = re.compile(f" ?[A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\xff]+(?=[ !-&(-/\\n])|[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
 #: Parts remembered by a worker process, and the characters of the longest one; beyond the number, the memory starts anew.
-MEMORY_PARTS, MEMORY_CHARS = 500_000, 40
+MEMORY_PARTS, MEMORY_CHARS = 1_000_000, 40
 #: Pieces that wait in a task. More give closer fits and cost more time per piece.
 WAITING = 2048
 SCHEMA = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, loss_tokens bigint, sequence_id bigint, "
@@ -65,48 +65,46 @@ class Piece(NamedTuple):
 
 
 class Packer:
-    """Pieces that wait, with their demands for tokens, segments and loss-bearing tokens."""
+    """Pieces that wait, with their demands for tokens and loss-bearing tokens; each also takes one segment."""
 
     def __init__(self, limits: Limits):
-        self.limits, self.pieces, self.demands = limits, [], np.zeros((0, 3))
+        self.limits, self.pieces, self.demands = limits, [], np.zeros((2, 0))
 
     def add(self, pieces: list[Piece]) -> None:
         self.pieces += pieces
-        self.demands = np.concatenate([self.demands, np.array([self._demand(p) for p in pieces], float).reshape(-1, 3)])
-
-    @staticmethod
-    def _demand(piece: Piece) -> tuple[int, int, int]:
-        return len(piece.ids), 1, int(piece.loss[-1])
-
-    def sequence(self, tokens: int) -> list[Piece]:
-        """Take the pieces of one sequence of up to ``tokens`` tokens."""
-        room = np.array([tokens, *self.limits[1:]], float)
-        scale = np.array(self.limits, float) ** -2
-        waits, chosen = self.demands[:, 0] > 0, []
-        while room[0] and room[1] and waits.any():
-            fits = waits & (self.demands <= room).all(1)
+        added = [[len(p.ids) for p in pieces], [int(p.loss[-1]) for p in pieces]]
+        self.demands = np.concatenate([self.demands, np.array(added, float)], axis=1)
+
+    def sequence(self, room: int) -> list[Piece]:
+        """Take the pieces of one sequence of up to ``room`` tokens."""
+        limits, loss_room, chosen = self.limits, self.limits.loss_tokens, []
+        tokens, loss = self.demands
+        waits = tokens > 0
+        while room and len(chosen) < limits.segments and waits.any():
+            fits = waits & (tokens <= room) & (loss <= loss_room)
+            # Every piece takes one segment, which adds the same to each dot product and so is left out.
+            likeness = tokens * (room / limits.tokens ** 2) + loss * (loss_room / limits.loss_tokens ** 2)
+            at = int(np.argmax(likeness * fits))
             # The last segment has to fill what is left, so the longest piece goes there.
-            if fits.any() and (room[1] > 1 or self.demands[waits, 0].max() < room[0]):
-                at = int(np.argmax(np.where(fits, self.demands @ (room * scale), -1)))
-            else:
-                at = int(np.argmax(np.where(waits, self.demands[:, 0], -1)))
-            head, rest = self.pieces[at].cut(int(room[0]), int(room[2]))
-            if not len(head.ids):
-                break
-            chosen.append(head)
-            room -= self._demand(head)
-            self.pieces[at], self.demands[at] = rest, self._demand(rest)
-            waits[at] = False                       # What is left of a cut piece goes to another sequence.
-        done = self.demands[:, 0] == 0
-        if done.sum() * 4 > len(done) or done.all():
-            self.pieces, self.demands = [p for p, gone in zip(self.pieces, done) if not gone], self.demands[~done]
+            if not fits[at] or len(chosen) == limits.segments - 1:
+                at = int(np.argmax(tokens * waits))
+            piece, rest = self.pieces[at], None
+            if not fits[at]:
+                piece, rest = piece.cut(room, loss_room)
+                if not len(piece.ids):
+                    break
+            chosen.append(piece)
+            room, loss_room = room - len(piece.ids), loss_room - int(piece.loss[-1])
+            self.pieces[at], waits[at] = rest, False              # What is left of a cut piece goes to another sequence.
+            self.demands[:, at] = (len(rest.ids), rest.loss[-1]) if rest else 0
         return chosen
 
     def sequences(self, waiting: int = 0) -> Iterator[list[Piece]]:
         """Pack until at most ``waiting`` pieces are left, or all if it is 0."""
-        while (self.demands[:, 0] > 0).sum() > waiting:
-            left = int(self.demands[:, 0].sum())
+        while np.count_nonzero(self.demands[0]) > waiting:
+            left = int(self.demands[0].sum())
             yield self.sequence(min(self.limits.tokens, 1 << (left.bit_length() - 1)))
+        self.pieces, self.demands = [p for p in self.pieces if p], self.demands[:, self.demands[0] > 0]
 
 
 def pack(examples: Iterable[tuple[int | None, np.ndarray, np.ndarray]], limits: Limits) -> Iterator[list[Piece]]:
@@ -160,19 +158,28 @@ class TextEncoder(dict):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.model = self.tokenizer.model
+        #: How the vocabulary spells a space.
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
 
     def __missing__(self, part: str) -> bytes:
-        ids = array("i", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+        if part.isascii() and part.removeprefix(" ").isalpha():
+            # A word of ASCII letters is never split, so it goes straight to the model.
+            ids = array("i", [token.id for token in self.model.tokenize(part.replace(" ", self.space))]).tobytes()
+        elif part[0] == "\n" and not part[1:2].isspace() and part != "\n":
+            return self["\n"] + self[part[1:]]
+        else:
+            ids = array("i", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
         if len(part) <= MEMORY_CHARS:
             self[part] = ids
         return ids
 
-    def encode(self, text: str, end: int) -> np.ndarray:
+    def encode(self, text: str | None, end: int) -> np.ndarray:
         """The text's token ids, then ``end``."""
         if len(self) > MEMORY_PARTS:
             self.clear()
         found = []
-        for i, plain in enumerate(text.split(SPECIAL)):
+        for i, plain in enumerate((text or "").split(SPECIAL)):
             found += [self[SPECIAL]] * (i > 0)
             found += map(self.__getitem__, PARTS.findall(plain))
         return np.frombuffer(b"".join(found) + array("i", [end]).tobytes(), np.int32)
@@ -197,9 +204,9 @@ def pack_texts(docs: DataFrame, vocabulary: str | None = None, limits: Limits =
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = _encoder(vocabulary)
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py() or "", end)
+        for batch in th.chunks(batches):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = encoder.encode(text, end)
                 yield doc_id, ids, np.ones(len(ids), bool)
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")

@@ -57,10 +57,9 @@ def test_parts_are_encoded_like_the_whole_text():
     encoder, rng = TextEncoder(vocabulary), random.Random(4)
     signs = ["a", "B", "é", "日", "1", "'s", "'", ".", " ", " ", "\n", "\t", "\r", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", " ",
              "　", "​", "﻿", "\0", "😀", "<|endoftext|>", "<|"]
-    for _ in range(5000):
-        text = "".join(rng.choices(signs, k=rng.randint(0, 12)))
-        assert encoder.encode(text, 1).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1], repr(text)
-    assert len(encoder.encode(" " * 1_000_000 + "x", 1)) > 1
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(5000)] + [" " * 1_000_000 + "x"]
+    for text in texts:
+        assert encoder.encode(text, 1).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1], repr(text)[:100]
 
 
 def test_packing_keeps_all_limits(spark):
