@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.functions.text import pair_file_name
 from linewise.operators import trimming
-from linewise.session import new_work_dir
-from linewise.sources.sinks import write_csv
+from linewise.session import cut_lineage, new_work_dir
+from linewise.sources.sinks import write_named_csv
 from linewise.tables import read_table
 
 
@@ -19,17 +20,21 @@ def trimmed_series(pairs: DataFrame, approx: bool = False) -> DataFrame:
 
 
 def write_trimmed(series: DataFrame, out_dir: str, encoding: str = "CP932") -> None:
-    """One headed CSV folder per name (time, value); a name's rows are written together."""
-    write_csv(series.hint("rebalance", "name"), out_dir, encoding=encoding, partition_by=["name"])
+    """One headed CSV file (time, value) per name, ``out_dir/<sanitized name>.csv``, in order of time.
+
+    Names that differ only in characters that a file name cannot hold share a file.
+    """
+    write_named_csv(series.select(pair_file_name(F.col("name")).alias("file_name"), "time", "value"), out_dir,
+                    ["time", "value"], encoding)
 
 
 def clean_cycle_times(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Legacy cycle history with each day's extreme durations trimmed.
 
-    Each name's series is also written as a CP932 CSV under ``out_dir``, or else
+    Each name's series is also written as a CP932 CSV file under ``out_dir``, or else
     under a new folder in the checkpoint folder.
     """
-    series = trimmed_series(read_table(spark, tables_dir, "legacy_cycles"))
+    series = cut_lineage(trimmed_series(read_table(spark, tables_dir, "legacy_cycles")), "trimmed")
     write_trimmed(series, out_dir or f"{new_work_dir(spark, 'trimmed')}/series")
     return series
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from linewise.functions.times import parse_time_text
 from linewise.session import new_work_dir, prepare
-from linewise.sources.sinks import PAIR_HEADER, java_charset
+from linewise.sources.formats import PAIR_HEADER, java_charset
 
 LOG_ENCODING = "CP932"
 HEADER_LINE = 2            # 0-based, blank lines not counted
@@ -228,34 +228,47 @@ def scan_signal_csv(spark: SparkSession, root: str, signals: DataFrame | None =
     return signal_rows(files, qualified_root(spark, root), signals, header_line, encoding)
 
 
-def read_pairs(spark: SparkSession, pair_dir: str, encoding: str = LOG_ENCODING) -> DataFrame:
-    """Data lines of the per-name pair files: file_name, x_time and y_time as text, duration_ms.
+def pair_lines(spark: SparkSession, pair_dir: str, encoding: str = LOG_ENCODING,
+               only: list[str] | None = None) -> DataFrame | None:
+    """Data lines of the per-name pair files, all fields as text, with their place in the file (``block``, ``line``).
 
-    Only the folder's own '*.csv' files are read, so an open-start snapshot
-    kept elsewhere never mixes in. Names with a leading '_' or '.' count too.
+    Only the folder's own '*.csv' files are read, so an open-start snapshot kept elsewhere never mixes in. Names with a
+    leading '_' or '.' count too. ``only`` lists the file names wanted. None if there is no such file.
     """
     prepare(spark)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in PAIR_HEADER])
 
-    def lines(folder: str) -> DataFrame:
+    def lines(files: list[str]) -> DataFrame:
         # The file name comes URI-encoded; decode %XX escapes only ('+' is literal).
         name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
         return (spark.read.option("header", True).option("encoding", java_charset(encoding))
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .option("pathGlobFilter", "*.csv").schema(schema).csv(folder)
-                .select(name.alias("file_name"), *PAIR_HEADER))
+                .schema(schema).csv([_escaped(f) for f in files])
+                .select(name.alias("file_name"), *PAIR_HEADER, F.col("_metadata.file_block_start").alias("block"),
+                        F.monotonically_increasing_id().alias("line")))
 
     fs, path, _ = _fs(spark, pair_dir)
-    hidden = [s.getPath().getName() for s in fs.listStatus(path)
-              if s.isFile() and _hidden(s.getPath().getName()) and s.getPath().getName().endswith(".csv")]
-    out = lines(pair_dir)
+    base, wanted = qualified_root(spark, pair_dir), None if only is None else set(only)
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isFile() and s.getPath().getName().endswith(".csv")]
+    names = [name for name in names if wanted is None or name in wanted]
+    hidden, plain = [n for n in names if _hidden(n)], [n for n in names if not _hidden(n)]
+    out = lines([f"{base}/{n}" for n in plain]) if plain else None
     if hidden:
-        folder, names = _visible_copies(spark, qualified_root(spark, pair_dir), hidden)
-        renamed = (lines(folder).withColumnRenamed("file_name", "copy").join(names, "copy")
-                   .withColumn("file_name", F.element_at(F.split("path", "/"), -1)))
-        out = out.unionByName(renamed.select(*out.columns))
-    return out.select("file_name", F.col("X_TIME").alias("x_time"), F.col("Y_TIME").alias("y_time"),
-                      F.col("DURATION_MS").try_cast("bigint").alias("duration_ms"))
+        folder, copies = _visible_copies(spark, base, hidden)
+        renamed = (lines([folder]).withColumnRenamed("file_name", "copy").join(copies, "copy")
+                   .withColumn("file_name", F.element_at(F.split("path", "/"), -1))
+                   .select("file_name", *PAIR_HEADER, "block", "line"))
+        out = renamed if out is None else out.unionByName(renamed)
+    return out
+
+
+def read_pairs(spark: SparkSession, pair_dir: str, encoding: str = LOG_ENCODING) -> DataFrame:
+    """Data lines of the per-name pair files: file_name, x_time and y_time as text, duration_ms."""
+    found = pair_lines(spark, pair_dir, encoding)
+    if found is None:
+        return spark.createDataFrame([], "file_name string, x_time string, y_time string, duration_ms bigint")
+    return found.select("file_name", F.col("X_TIME").alias("x_time"), F.col("Y_TIME").alias("y_time"),
+                        F.col("DURATION_MS").try_cast("bigint").alias("duration_ms"))
 
 
 def scan_pair_files(spark: SparkSession, pair_dir: str, encoding: str = LOG_ENCODING) -> DataFrame:

@@ -19,25 +19,12 @@ from pyspark.sql import types as T
 from linewise.functions.text import pair_file_name
 from linewise.functions.times import format_ts_ms
 from linewise.session import prepare
+from linewise.sources.formats import PAIR_HEADER, java_charset
+from linewise.sources.logfiles import pair_lines
 
-# Java charset names for the encodings the factory tools use. CP932 must be
-# 'windows-31j': the alias 'cp932' maps some characters (such as circled
-# digits) differently.
-CHARSETS = {
-    "cp932": "windows-31j", "windows-31j": "windows-31j", "ms932": "windows-31j",
-    "shift-jis": "Shift_JIS", "shift_jis": "Shift_JIS", "sjis": "Shift_JIS",
-    "utf-8": "UTF-8", "utf8": "UTF-8",
-}
-
-PAIR_HEADER = ["X_TIME", "Y_TIME", "DURATION_MS"]
 SNAPSHOT_HEADER = ["Name", "TIME", "IO"]
 
 
-def java_charset(encoding: str) -> str:
-    """The Java charset name for an encoding label."""
-    return CHARSETS.get(encoding.lower(), encoding)
-
-
 def csv_text(df: DataFrame) -> DataFrame:
     """Timestamps as millisecond text; everything else as it is."""
     cols = []
@@ -130,24 +117,17 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str],
             .schema(schema).csv(path))
 
 
-def write_pairs(pairs: DataFrame, out_dir: str, encoding: str = "CP932", replace: bool = False) -> None:
-    """Append pairs to one CSV file per sanitized cycle name, ``out_dir/<name>.csv``.
+def write_named_csv(rows: DataFrame, out_dir: str, order: list[str], encoding: str = "CP932") -> None:
+    """One headed CSV file ``out_dir/<file_name>`` for each value of the column ``file_name``.
 
-    A file has one header line, written when it is new. Names that share a
-    file name share the file, and names without pairs get none. Tasks write
-    the new lines in parallel; each file's old and new bytes are then joined
-    through the file system in constant memory and take the old file's place
-    in one step, so a reader never sees half an append. With ``replace`` the
-    files hold just the given pairs.
+    The other columns are the file's, but for those in ``order`` that start with '_'. A file's rows meet in one task,
+    which sorts them by ``order`` (on disk if they are many) and writes the whole file. The driver then
+    only renames: a new file takes an old one's place in one step, and files of other names stay.
     """
-    spark = pairs.sparkSession
-    scratch = f"{out_dir.rstrip('/')}.parts-{uuid.uuid4().hex[:8]}"
-    out = pairs.select(
-        pair_file_name(F.col("name")).alias("file_name"),
-        F.col("x_time").alias("X_TIME"), F.col("y_time").alias("Y_TIME"),
-        F.col("duration_ms").alias("DURATION_MS"))
-    _writer(csv_text(out.hint("rebalance", "file_name")), encoding, False).partitionBy("file_name").csv(f"{scratch}/rows")
-    _header_file(spark, PAIR_HEADER, f"{scratch}/header", encoding)
+    spark, scratch = rows.sparkSession, f"{out_dir.rstrip('/')}.parts-{uuid.uuid4().hex[:8]}"
+    sorted_rows = csv_text(rows).repartition("file_name").sortWithinPartitions("file_name", *order)
+    kept = sorted_rows.drop(*[c for c in order if c.startswith("_")])
+    _writer(kept, encoding, True).partitionBy("file_name").csv(scratch)
 
     fs, target_dir, jvm = _hadoop_fs(spark, out_dir)
     fs.mkdirs(target_dir)
@@ -156,21 +136,40 @@ def write_pairs(pairs: DataFrame, out_dir: str, encoding: str = "CP932", replace
     rename = getattr(hadoop, "Options$Rename")
     overwrite = spark.sparkContext._gateway.new_array(rename, 1)
     overwrite[0] = rename.OVERWRITE
-    header = _parts(fs, jvm, f"{scratch}/header")
 
-    def append(folder: str) -> None:
-        name = unquote(folder.rsplit("/file_name=", 1)[1])
-        target = hadoop.Path(target_dir, name)
-        before = [target.toString()] if fs.exists(target) and not replace else header
-        _join_files(fs, jvm, before + _parts(fs, jvm, folder), f"{folder}/joined")
-        context.rename(fs.makeQualified(hadoop.Path(f"{folder}/joined")), fs.makeQualified(target), overwrite)
+    def put_in_place(folder: str) -> None:
+        written, = _parts(fs, jvm, folder)
+        target = hadoop.Path(target_dir, unquote(folder.rsplit("/file_name=", 1)[1]))
+        context.rename(fs.makeQualified(hadoop.Path(written)), fs.makeQualified(target), overwrite)
 
-    folders = [s.getPath().toString() for s in fs.listStatus(hadoop.Path(f"{scratch}/rows")) if s.isDirectory()]
+    folders = [s.getPath().toString() for s in fs.listStatus(hadoop.Path(scratch)) if s.isDirectory()]
     with ThreadPoolExecutor(8) as pool:
-        list(pool.map(append, folders))
+        list(pool.map(put_in_place, folders))
     fs.delete(hadoop.Path(scratch), True)
 
 
+def write_pairs(pairs: DataFrame, out_dir: str, encoding: str = "CP932", replace: bool = False) -> None:
+    """Append pairs to one CSV file per sanitized cycle name, ``out_dir/<name>.csv``.
+
+    A file has one header line. Names that share a file name share the file, and names without pairs get
+    none. Tasks read the old lines of the files that gain some and write these files anew, old lines first, so a
+    reader never sees half an append. With ``replace`` the files hold just the given pairs.
+    """
+    fresh = csv_text(pairs.select(
+        pair_file_name(F.col("name")).alias("file_name"), F.col("x_time").alias("X_TIME"), F.col("y_time").alias("Y_TIME"),
+        F.col("duration_ms").cast("string").alias("DURATION_MS")))
+    no_place = F.struct(F.lit(1).alias("new"), F.lit(0).cast("bigint").alias("block"), F.lit(0).cast("bigint").alias("line"))
+    lines = fresh.withColumn("_place", no_place)
+    fs, target_dir, _ = _hadoop_fs(pairs.sparkSession, out_dir)
+    if not replace and fs.exists(target_dir):
+        touched = [r.file_name for r in fresh.select("file_name").distinct().collect()]
+        old = pair_lines(pairs.sparkSession, out_dir, encoding, touched)
+        if old is not None:
+            place = F.struct(F.lit(0).alias("new"), "block", "line")
+            lines = old.select("file_name", *PAIR_HEADER, place.alias("_place")).unionByName(lines)
+    write_named_csv(lines, out_dir, ["_place", "X_TIME", "Y_TIME"], encoding)
+
+
 def write_open_starts(opened: DataFrame, path: str, encoding: str = "CP932") -> bool:
     """Write the open-start snapshot (Name, TIME, IO) sorted by name and time.
 

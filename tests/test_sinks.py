@@ -9,8 +9,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from linewise.plans.exports import format_ts_offset
 from linewise.sources import logfiles, sinks
 from linewise.sources.tables import scan_csv_table
@@ -98,9 +96,9 @@ def test_trimmed_series_written_per_name(spark):
                                    "name string, time timestamp_ntz, value bigint")
     out = os.path.join(new_dir(), "trimmed")
     write_trimmed(series, out)
-    assert sorted(d for d in os.listdir(out) if d.startswith("name=")) == ["name=A", "name=B"]
-    back = spark.read.option("header", True).option("encoding", "windows-31j").csv(out)
-    assert sorted(r.value for r in back.select(F.col("value").cast("int").alias("value")).collect()) == [10, 20]
+    read = lambda name: open(os.path.join(out, name), encoding="cp932").read().split("\n")
+    assert sorted(n for n in os.listdir(out) if not n.endswith(".crc")) == ["A.csv", "B.csv"]
+    assert read("A.csv") == ["time,value", "2026-01-05 00:00:00.000,10", ""] and read("B.csv")[1].endswith(",20")
 
 
 def test_extract_export_single_utf8_file(spark, sf001):
