@@ -123,35 +123,46 @@ def _lines(content: Column, encoding: str) -> Column:
     return F.filter(lines, lambda line: line != "")
 
 
-def signal_rows(files: DataFrame, root_uri: str, signals: DataFrame | None,
-                header_line: int = HEADER_LINE, encoding: str = LOG_ENCODING) -> DataFrame:
-    """Long rows of raw log files given as ``binaryFile`` rows.
+def _cells(line: Column) -> Column:
+    """The fields of a CSV line; quotes around a field are taken off."""
+    # A comma in front lets every field, an empty first one included, begin with one.
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"|[^,]*)'), 1)
+    plain = F.transform(quoted, lambda c: F.when(c.startswith('"'), F.replace(
+        F.regexp_replace(c, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(c))
+    return F.when(F.contains(line, F.lit('"')), plain).otherwise(F.split(line, ",", -1))
 
-    Works on batch and streaming DataFrames alike (row-level expressions
-    only). ``signals`` (one ``signal`` column) restricts the output to those
-    signals; a file lacking one simply yields none for it.
+
+def log_tables(files: DataFrame, root_uri: str, header_line: int = HEADER_LINE, encoding: str = LOG_ENCODING) -> DataFrame:
+    """Log files given as ``binaryFile`` rows: file_path, file_mtime, header (null if missing), time_at and data lines.
+
+    ``time_at`` is the 1-based place of the TIME column, null if there is none.
     """
     prepare(files.sparkSession)
     base = root_uri.rstrip("/") + "/"
-    lines = _lines(F.col("content"), encoding)
     per_file = files.select(
         F.when(F.col("path").startswith(base), F.substring(F.col("path"), len(base) + 1, 1 << 30))
         .otherwise(F.col("path")).alias("file_path"),
         F.col("modificationTime").alias("file_mtime"),
-        lines.alias("lines"))
-    per_file = per_file.select(
-        "file_path", "file_mtime",
-        F.split(F.try_element_at("lines", F.lit(header_line + 1)), ",", -1).alias("header"),
-        F.slice("lines", header_line + 2, 1 << 30).alias("data"))
-    per_line = per_file.select(
-        "file_path", "file_mtime", "header",
-        F.posexplode("data").alias("row_no", "line"))
-    per_line = per_line.select(
-        "file_path", "file_mtime", "header", "row_no",
-        F.split("line", ",", -1).alias("cells"))
-    time_idx = F.array_position(F.col("header"), TIME_COLUMN)
-    per_line = per_line.withColumn(
-        "time_text", F.nullif(F.try_element_at("cells", time_idx.cast("int")), F.lit("")))
+        _lines(F.col("content"), encoding).alias("lines"))
+    per_file = per_file.select("file_path", "file_mtime", _cells(F.try_element_at("lines", F.lit(header_line + 1))).alias("header"),
+                               F.slice("lines", header_line + 2, 1 << 30).alias("data"))
+    time_at = F.nullif(F.array_position("header", TIME_COLUMN), F.lit(0)).cast("int")
+    return per_file.select("file_path", "file_mtime", "header", time_at.alias("time_at"), "data")
+
+
+def signal_rows(files: DataFrame, root_uri: str, signals: DataFrame | None,
+                header_line: int = HEADER_LINE, encoding: str = LOG_ENCODING) -> DataFrame:
+    """Long rows of raw log files given as ``binaryFile`` rows.
+
+    Works on batch and streaming DataFrames alike (row-level expressions
+    only). ``signals`` (one ``signal`` column) restricts the output to those
+    signals; a file lacking one simply yields none for it. A file without a
+    TIME column yields no rows; :func:`file_report` names it.
+    """
+    per_line = (log_tables(files, root_uri, header_line, encoding).where("time_at IS NOT NULL")
+                .select("file_path", "file_mtime", "header", "time_at", F.posexplode("data").alias("row_no", "line"))
+                .select("file_path", "file_mtime", "header", "time_at", "row_no", _cells(F.col("line")).alias("cells")))
+    per_line = per_line.withColumn("time_text", F.nullif(F.try_element_at("cells", F.col("time_at")), F.lit("")))
     cells = per_line.select(
         "file_path", "file_mtime", "row_no", "time_text",
         F.inline(F.arrays_zip(F.col("header").alias("signal"), F.col("cells").alias("value"))))
@@ -163,6 +174,25 @@ def signal_rows(files: DataFrame, root_uri: str, signals: DataFrame | None,
         F.col("value").try_cast("double").try_cast("tinyint").alias("level"))
 
 
+def file_report(listed: DataFrame, tables: DataFrame, signals: DataFrame) -> DataFrame:
+    """What could be read of each file: path, status, n_lines, n_bad_times and n_signals.
+
+    ``listed`` (path) names the files, ``tables`` is what :func:`log_tables` found in those that are not empty.
+    Status is 'read', 'no_header' or 'no_time'; the numbers of data lines, of
+    lines whose time cannot be read and of header columns in ``signals`` are null unless it is 'read'.
+    """
+    unreadable = lambda line: parse_time_text(F.try_element_at(_cells(line), F.col("time_at"))).isNull()
+    sized = tables.select(F.col("file_path").alias("path"), "header", "time_at", F.size("data").cast("bigint").alias("lines"),
+                          F.size(F.filter("data", unreadable)).cast("bigint").alias("bad"))
+    known = (sized.select("path", F.explode("header").alias("signal")).join(signals.select("signal").distinct(), "signal", "left_semi")
+             .groupBy("path").agg(F.count(F.lit(1)).alias("known")))
+    status = (F.when(F.col("header").isNull(), "no_header").when(F.col("time_at").isNull(), "no_time").otherwise("read"))
+    read = lambda value: F.when(F.col("status") == "read", value)
+    return (listed.select("path").join(sized, "path", "left").join(known, "path", "left").withColumn("status", status)
+            .select("path", "status", read(F.col("lines")).alias("n_lines"), read(F.col("bad")).alias("n_bad_times"),
+                    read(F.coalesce("known", F.lit(0))).alias("n_signals")))
+
+
 def _hidden(path: str) -> bool:
     """Whether Spark's readers pass over the file because of its name."""
     return path.rsplit("/", 1)[-1][:1] in ("_", ".")

@@ -123,6 +123,25 @@ def test_interrupted_append_is_made_good(spark, folder):
     assert logfiles.read_pairs(spark, f"{state}/pair_csv").count() == 2
 
 
+def test_quoted_files_are_read_and_unreadable_ones_reported(spark, folder):
+    root, t0 = folder
+    later = lambda hours: t0 + dt.timedelta(hours=hours)
+    quoted = ['"' + line.replace(",", '","') + '"' for line in LINES_A]
+    write_log(root, "L1/20260106/quoted.csv", '"TIME","S.X1","S.Y1","S.Z"', [line.replace("01/05", "01/06") for line in quoted], later(1))
+    write_log(root, "L1/20260106/untimed.csv", "S.X1,S.Y1", ["1,0", "0,1"], later(2))
+    write_log(root, "L1/20260106/partly.csv", 'TIME,"S.X1",S.Y1', ['2026/01/06 09:00:00.000,"0",0', '"2026/01/06 09:00:04.000",,"1"'], later(3))
+    state, stream = tempfile.mkdtemp(prefix="linewise-state-"), tempfile.mkdtemp(prefix="linewise-stream-")
+    run = incremental.run_detector(spark, root, smap(spark), state)
+    assert [tuple(r) for r in spark.read.parquet(f"{run}/unread.parquet").collect()] == [("L1/20260106/untimed.csv", "no_time")]
+    pairs = incremental.all_pairs(spark, state)
+    assert sorted(r.x_time.day for r in pairs.collect()) == [5, 5, 6, 6]
+    assert incremental.run_detector(spark, root, smap(spark), state) is None
+    rows = {(r.row_no, r.signal): (r.time_text, r.level) for r in logfiles.scan_signal_csv(spark, root, paths=["L1/20260106/partly.csv"]).collect()}
+    assert rows[1, "S.X1"] == ("2026/01/06 09:00:04.000", None) and rows[1, "S.Y1"][1] == 1
+    detector.detector_runs(spark, root, smap(spark), stream)
+    assert sorted(detector.pairs_table(spark.read.parquet(f"{stream}/pairs")).collect()) == sorted(pairs.collect())
+
+
 @pytest.mark.parametrize("policy", ["fifo", "lifo"])
 def test_debounced_runs_equal_one_batch(spark, policy):
     """Edges whose third sample comes in a later file or run; the logs are made up."""
