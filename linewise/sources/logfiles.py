@@ -11,24 +11,26 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linewise.functions.times import parse_time_text
-from linewise.session import new_work_dir, prepare
+from linewise.session import cut_lineage, new_work_dir, prepare
 from linewise.sources.formats import PAIR_HEADER, java_charset
 
 LOG_ENCODING = "CP932"
 HEADER_LINE = 2            # 0-based, blank lines not counted
 TIME_COLUMN = "TIME"
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("mtime", T.TimestampType()),
-    T.StructField("size", T.LongType()),
-])
+#: From this number of folders on, each is listed with all it holds.
+MANY_FOLDERS = 64
 
 
 class MissingRootError(FileNotFoundError):
@@ -48,31 +50,54 @@ def qualified_root(spark: SparkSession, root: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/")
 
 
+def _list_folders(matches: str, deep: bool):
+    """A task that lists folders: their files whose names match, and their subfolders (or, if ``deep``, what those hold)."""
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pattern = re.compile(matches, re.DOTALL)
+        for folder in (uri for batch in batches for uri in batch.column("uri").to_pylist()):
+            system, path = FileSystem.from_uri(folder)
+            # Paths go on from the folder's own URI, whatever the file system puts in front of them.
+            waiting = [path]
+            while waiting:
+                found = system.get_file_info(FileSelector(waiting.pop()))
+                if deep:
+                    waiting += [entry.path for entry in found if entry.type == FileType.Directory]
+                kept = [entry for entry in found if (entry.type == FileType.File and pattern.fullmatch(entry.base_name))
+                        or (entry.type == FileType.Directory and not deep)]
+                yield pa.RecordBatch.from_pydict({
+                    "uri": pa.array([folder + quote(entry.path[len(path):]) for entry in kept], pa.string()),
+                    "mtime": pa.array([(entry.mtime_ns or 0) // 1_000_000 * 1000 for entry in kept], pa.timestamp("us", "UTC")),
+                    "size": pa.array([entry.size for entry in kept], pa.int64())})
+    return entries
+
+
 def file_manifest(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Every file under ``root`` (recursively) whose name matches ``glob``.
 
     Returns (path relative to root with '/' separators, mtime, size). Empty
-    and header-only files are listed too. This is a file-system listing, the
-    same metadata every Spark file scan starts from; no content is read. A
+    and header-only files are listed too; no content is read. Tasks list the folders level by level, and whole
+    trees once there are many of them, so the driver holds no row per file. A
     missing root raises :class:`MissingRootError`.
     """
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         raise MissingRootError(f"log root does not exist: {root}")
-    base = fs.makeQualified(p).toString().rstrip("/") + "/"
-    matcher = jvm.org.apache.hadoop.fs.GlobPattern(glob)
-    rows = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if not matcher.matches(name):
-            continue
-        full = st.getPath().toString()
-        rel = full[len(base):] if full.startswith(base) else name
-        mtime = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, tz=dt.timezone.utc)
-        rows.append((rel, mtime, int(st.getLen())))
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    base = fs.makeQualified(p).toUri().toString().rstrip("/")
+    if base.startswith("file:/") and not base.startswith("file://"):
+        base = "file://" + base.removeprefix("file:")
+    matches = jvm.org.apache.hadoop.fs.GlobPattern(glob).compiled().pattern()
+    folders, many, found = spark.createDataFrame([(base,)], "uri string"), False, []
+    while not many:
+        count = folders.count()
+        many = count >= MANY_FOLDERS
+        if not count:
+            break
+        tasks = folders.repartition(min(count // 8 + 1, MANY_FOLDERS * 16)) if count > 1 else folders.coalesce(1)
+        level = cut_lineage(tasks.mapInArrow(_list_folders(matches, many), "uri string, mtime timestamp, size bigint"), "listing")
+        found.append(level.where("size IS NOT NULL"))
+        folders = level.where("size IS NULL").select("uri")
+    path = F.url_decode(F.replace(F.substring("uri", len(base) + 2, 1 << 30), F.lit("+"), F.lit("%2B")))
+    return reduce(DataFrame.union, found).select(path.alias("path"), "mtime", "size")
 
 
 def recent_files(files: DataFrame, days: int, now: dt.datetime, path_col: str = "file_path") -> DataFrame:
@@ -222,6 +247,33 @@ def _visible_copies(spark: SparkSession, base: str, paths: list[str]) -> tuple[s
     return folder, spark.createDataFrame(rows, "copy string, path string, modificationTime timestamp")
 
 
+def copy_hidden(spark: SparkSession, root: str, folder: str, glob: str = "*.csv") -> None:
+    """Copy the log files that Spark passes over because of their names into ``folder``, each once.
+
+    A copy's name is the file's relative path, encoded, behind a letter; it keeps the modification time.
+    """
+    fs, _, jvm = _fs(spark, root)
+    target_fs, target, _ = _fs(spark, folder)
+    target_fs.mkdirs(target)
+    base, conf = qualified_root(spark, root), spark.sparkContext._jsc.hadoopConfiguration()
+    listed = file_manifest(spark, root, glob).where(F.element_at(F.split("path", "/"), -1).rlike("^[_.]"))
+    for row in listed.select("path", F.unix_millis("mtime").alias("changed")).collect():
+        name = f"h{quote(row.path, safe='')}"
+        copy = jvm.org.apache.hadoop.fs.Path(target, name)
+        if not target_fs.exists(copy):
+            # Named with a dot until it is whole, so that no stream reads half of it.
+            unfinished = jvm.org.apache.hadoop.fs.Path(target, f".{name}")
+            jvm.org.apache.hadoop.fs.FileUtil.copy(fs, jvm.org.apache.hadoop.fs.Path(f"{base}/{row.path}"), target_fs, unfinished, False, conf)
+            target_fs.setTimes(unfinished, row.changed, -1)
+            target_fs.rename(unfinished, copy)
+
+
+def original_path(path: Column, root_uri: str) -> Column:
+    """The path of the file that a copy made by :func:`copy_hidden` stands for."""
+    name = F.replace(F.regexp_extract(path, "/h([^/]*)$", 1), F.lit("+"), F.lit("%2B"))
+    return F.concat(F.lit(f"{root_uri}/"), F.url_decode(name))
+
+
 def _read_hidden(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
     """``binaryFile`` rows of files that Spark passes over."""
     folder, names = _visible_copies(spark, base, paths)

@@ -11,10 +11,8 @@ Two queries, linked by a Parquet folder:
 
 Both keep their state beside their checkpoints, so a stop and restart neither
 loses nor repeats work. The number of files in a micro-batch is limited, which
-bounds the rows that a task or a state function holds. Files whose name starts
-with '_' or '.' are invisible to file streams; use the batch detector for
-folders that have them. Open starts never expire; :func:`open_start_state`
-reads them back from the checkpoint.
+bounds the rows that a task or a state function holds. Open starts never
+expire; :func:`open_start_state` reads them back from the checkpoint.
 """
 
 from __future__ import annotations
@@ -32,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from linewise.functions.times import duration_ms, parse_time_text
 from linewise.operators.carry import advance, load_carry, no_carry
 from linewise.operators.signal_map import edges_to_events, mapped_signals, signal_sides
-from linewise.sources.logfiles import qualified_root, signal_rows
+from linewise.sources.logfiles import copy_hidden, original_path, qualified_root, signal_rows
 
 # The state functions run in Python workers; shipping them by value means
 # executors do not need this package installed.
@@ -48,18 +46,25 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 NO_AGE_LIMIT = "36500d"     # file age is not a reason to skip a late file
 
 
-def file_rows_stream(spark: SparkSession, root: str, signals: DataFrame | None = None,
+def file_rows_stream(spark: SparkSession, root: str, copies: str, signals: DataFrame | None = None,
                      glob: str = "*.csv", files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Long rows of log files as they arrive under ``root``, each file once.
 
     Files are taken oldest first and never skipped for their age; the
-    checkpoint records which files were ingested.
+    checkpoint records which files were ingested. File streams do not see names that start with '_' or '.';
+    these few files are copied to the folder ``copies``, which belongs to the checkpoint and is read as well.
     """
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-              .option("maxFileAge", NO_AGE_LIMIT).option("latestFirst", False)
-              .option("maxFilesPerTrigger", files_per_trigger))
-    return signal_rows(reader.load(root), qualified_root(spark, root), signals)
+    base = qualified_root(spark, root)
+    copy_hidden(spark, root, copies, glob)
+
+    def files(folder: str, pattern: str) -> DataFrame:
+        return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+                .option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+                .option("maxFileAge", NO_AGE_LIMIT).option("latestFirst", False)
+                .option("maxFilesPerTrigger", files_per_trigger).load(folder))
+
+    hidden = files(copies, "h*").withColumn("path", original_path(F.col("path"), base))
+    return signal_rows(files(root, glob).unionByName(hidden), base, signals)
 
 
 def detect_edges(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
@@ -90,7 +95,7 @@ def detect_edges(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
                      .withColumn("run", F.lit(run_no).cast("bigint")).repartition("name"))
         found.write.mode("overwrite").parquet(target)
 
-    query = (file_rows_stream(spark, root, wanted, glob, files_per_trigger).writeStream.foreachBatch(take_in)
+    query = (file_rows_stream(spark, root, f"{checkpoint}-copies", wanted, glob, files_per_trigger).writeStream.foreachBatch(take_in)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -123,6 +123,20 @@ def test_interrupted_append_is_made_good(spark, folder):
     assert logfiles.read_pairs(spark, f"{state}/pair_csv").count() == 2
 
 
+def test_streams_read_files_of_any_name_once(spark, folder):
+    root, t0 = folder
+    work, seen = tempfile.mkdtemp(prefix="linewise-stream-"), []
+    for names in (["_x.csv", ".x.csv", "é +%20_.csv"], ["L1/_y.csv"]):
+        for name in names:
+            write_log(root, name, "TIME,S.X1,S.Y1", LINES_B, t0 + dt.timedelta(hours=1))
+        seen += names
+        for _ in range(2):
+            rows = detector.file_rows_stream(spark, root, f"{work}/copies")
+            detector.run_available(rows, f"{work}/rows", f"{work}/checkpoint")
+    found = spark.read.parquet(f"{work}/rows").groupBy("file_path").count().collect()
+    assert {r.file_path: r["count"] for r in found} == {"L1/20260105/a.csv": 12} | {name: 4 for name in seen}
+
+
 def test_quoted_files_are_read_and_unreadable_ones_reported(spark, folder):
     root, t0 = folder
     later = lambda hours: t0 + dt.timedelta(hours=hours)
