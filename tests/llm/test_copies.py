@@ -39,6 +39,19 @@ def test_groups_of_near_copies(table, words):
     assert near_copies(table([])).count() == 0
 
 
+def test_near_copies_among_pages_of_one_template(table, words):
+    template, pages = words(300), []
+    for k in (12, 14, 16, 18, 20, 25) * 25:
+        shared = words(k)
+        pages += [template + shared + words(49 - k) for _ in range(2)]
+    runs = [{tuple(page[i:i + 5]) for i in range(len(page) - 4)} for page in pages]
+    alike = {(i, j) for i, j in combinations(range(len(pages)), 2) if len(runs[i] & runs[j]) >= 0.8 * len(runs[i] | runs[j])}
+    assert 100 <= len(alike) <= 150                                     # only pages that share more than the template
+    found = {r.doc_id: r.class_id for r in near_copies(table([(i, " ".join(page)) for i, page in enumerate(pages)])).collect()}
+    assert sum(found[i] == found[j] for i, j in alike) >= 0.95 * len(alike)
+    assert all(found[i] == i or (found[i], i) in alike for i in found)
+
+
 def without_repeats(rows, size=20):
     seen, result = set(), {}
     for i, text in sorted(rows):

@@ -4,9 +4,37 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
+CLASHING = ["score", "row_key", "copy", "repeats", "key", "lang_pred", "c0", "odd name.x"]
+
+
+def test_all_stages_leave_extra_columns_alone(spark, table, words, tmp_path):
+    leak, copied = " ".join(words(30)), " ".join(words(60))
+    texts = [" ".join(words(50)) for _ in range(60)] + [copied, copied, copied + " end", "so " + leak, None, "", "12 34"]
+    docs = table([(i, text, "en", "ab"[i % 2]) for i, text in enumerate(texts)]).drop("key", "n")
+    docs = docs.select("*", *(F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in CLASHING))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.cut_lineage(stage(spark, docs, str(tmp_path)), "stage")
+        assert docs.columns == ["doc_id", "text", "lang", "source", *CLASHING], name
+        assert all(row[f] == f"{f} {row.doc_id}" for row in docs.collect() for f in CLASHING), name
+        if name == "benchmark":
+            assert {row.doc_id for row in docs.collect()} == set(range(61))
+    index = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(row.doc_id for row in index.collect()) == sorted(row.doc_id for row in docs.collect())
+
+
+def test_documents_without_language_labels_stay(spark, table, words, tmp_path):
+    docs = table([(i, " ".join(words(20))) for i in range(5)])
+    assert corpus_pipeline.known_language(spark, docs, str(tmp_path)).count() == 5
+    assert corpus_pipeline.known_language(spark, table([]), str(tmp_path)).count() == 0
+
+
 def test_stages_decide_by_row_not_by_id(spark, table, words, tmp_path):
     leak, copied = " ".join(words(30)), " ".join(words(50))
     clean = [" ".join(words(40)) for _ in range(6)]
