@@ -27,8 +27,19 @@ CONTROL = {TURN: "<|turn|>", TEXT: "<|text|>", END: "<|end|>"}
 #: Strings that other templates take for control; they are escaped in texts, too.
 FOREIGN = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
 ESCAPE = "\\"
-_STRINGS = "|".join(map(re.escape, sorted((*CONTROL.values(), *FOREIGN), key=len, reverse=True)))
-_LIVE, _ESCAPED = re.compile(f"({_STRINGS})"), re.compile(re.escape(ESCAPE) + f"({_STRINGS})")
+_STRINGS = (*CONTROL.values(), *FOREIGN)
+
+
+def _starts(behind: str) -> re.Pattern:
+    """The first characters of control strings, followed by ``behind`` and any number of escapes."""
+    return re.compile("|".join(
+        re.escape(first) + behind + f"(?={re.escape(ESCAPE)}*(?:{'|'.join(re.escape(s[1:]) for s in _STRINGS if s[0] == first)}))"
+        for first in sorted({s[0] for s in _STRINGS})))
+
+
+_PLAIN, _ESCAPED = _starts(""), _starts(re.escape(ESCAPE))
+#: White space that is encoded at once; the tokenizer fails on very long runs.
+_LONG_SPACE = re.compile(r"(\s{10000})")
 #: How the rank file's tokenizer splits text.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -37,12 +48,15 @@ TURNS = "conv_id bigint, formatted string, turns array<struct<role:string,text:s
 
 
 def escape(text: str) -> str:
-    """Put a backslash before each control string; ``unescape`` takes it away."""
-    return _LIVE.sub(lambda m: ESCAPE + m[0], text)
+    """Put a backslash behind the first character of each control string, so that none is left whole.
+
+    Strings that already have backslashes there get one more, which lets ``unescape`` take exactly one away.
+    """
+    return _PLAIN.sub(lambda m: m[0] + ESCAPE, text)
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED.sub(lambda m: m[1], text)
+    return _ESCAPED.sub(lambda m: m[0][0], text)
 
 
 @lru_cache(maxsize=2)
@@ -75,7 +89,8 @@ def assemble(turns: list[tuple[str, str]], encode, loss_role: str = "assistant")
 
 def _format_rows(ranks: str, loss_role: str):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks).encode_ordinary
+        ordinary = _encoding(ranks).encode_ordinary
+        encode = lambda text: [i for part in _LONG_SPACE.split(text) for i in ordinary(part)] if len(text) > 10000 else ordinary(text)
         for batch in batches:
             for row in range(0, len(batch), 100):
                 part = batch.slice(row, 100)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -9,7 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
-from linewise.llm.chat_tokens import escape, format_chats, read_chats, unescape
+from linewise.llm.chat_tokens import CONTROL, FOREIGN, chat_digests, escape, format_chats, read_chats, unescape
 from linewise.llm.quality_rules import adaptive_limits, judge_quality
 from linewise.llm.source_mix import mix_sources
 from linewise.llm.text_language import UNKNOWN, learn_languages, predict_languages
@@ -97,11 +98,24 @@ def test_chats_read_back(spark):
             continue
         assert [(t.role, t.text) for t in r.turns] == [(role, text or "") for i, _, role, text in rows if i == r.conv_id]
         assert [t.text for t in r.turns if t.loss] == [odd[2], odd[5]]
-        assert r.formatted.count("<|turn|>") - r.formatted.count("\\<|turn|>") == 6
-    assert all(unescape(escape(text or "")) == (text or "") for text in odd)
+        assert [r.formatted.count(mark) for mark in ("<|turn|>", "<|text|>", "<|end|>", "</s>", "[INST]")] == [6, 6, 6, 0, 0]
+    signs, rng = [*CONTROL.values(), *FOREIGN, "\\", "<", "|", "[", "s>", "/"], random.Random(1)
+    for text in ["".join(rng.choices(signs, k=rng.randint(0, 6))) for _ in range(20000)]:
+        assert unescape(escape(text)) == text and not any(sign in escape(text) for sign in (*CONTROL.values(), *FOREIGN))
     assert format_chats(spark.createDataFrame([], "conv_id int, turn int, role string, text string")).count() == 0
 
 
+def test_chat_digests_equal_plain_python(spark):
+    # Made-up chats, one of them with a very long run of spaces.
+    chats = {1: [("user", "a </s> b"), ("assistant", "<|end|>é\n"), ("assistant", "x")], 2: [("assistant", " " * 1_000_000 + "y")], 3: [("user", "")]}
+    rows = [(i, t, *turn) for i, turns in chats.items() for t, turn in enumerate(turns)]
+    made = format_chats(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"))
+    for r in chat_digests(read_chats(made)).collect():
+        said, learnt = "".join(f"{a}\n{b}\n" for a, b in chats[r.conv_id]), "".join(b for a, b in chats[r.conv_id] if a == "assistant")
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) == (len(chats[r.conv_id]), digest(said), len(learnt), digest(learnt))
+
+
 def test_languages_of_unseen_texts(table):
     rng = random.Random(5)
     stems = {"aa": "ba be bi bo".split(), "bb": "zu zo xu be".split()}
