@@ -94,6 +94,14 @@ def _hit_rows(wanted, masks):
     return rows
 
 
+def _spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each seed of a document."""
+    for batch in batches:
+        seed, place = batch.column("seeds"), batch.column("places")
+        at = pa.compute.list_parent_indices(seed)
+        yield pa.RecordBatch.from_pydict({"row_key": batch.column("row_key").take(at), "seed": seed.flatten(), "place": place.flatten()})
+
+
 def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
     """First document word, words and equal words of the overlap of an item laid ``shift`` words into a document.
 
@@ -113,12 +121,15 @@ def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, in
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The longest overlap of each document and item over all shifts; of equally long ones that with more equal words, then the first."""
     for batch in batches:
-        parts = [overlap(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), s) for a, b, s in zip(
-            batch.column("words").to_pylist(), batch.column("item_words").to_pylist(), batch.column("shift").to_pylist())]
+        parts = []
+        for words, item, shifts in zip(*(batch.column(name).to_pylist() for name in ("words", "item_words", "shifts"))):
+            words, item = np.frombuffer(words, np.uint64), np.frombuffer(item, np.uint64)
+            parts.append(max((overlap(words, item, shift) for shift in shifts), key=lambda part: (part[1], part[2], -part[0])))
         first, n, equal = (pa.array([p[i] for p in parts], pa.int64()) for i in range(3))
-        out = pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"), "item_id": batch.column("item_id"),
-                                          "first_word": first, "n_words": n, "n_equal": equal})
+        out = pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"), "first_word": first,
+                                          "n_words": n, "n_equal": equal, "row_key": batch.column("row_key")})
         yield out.filter(pa.compute.greater(n, 0))
 
 
@@ -144,16 +155,14 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     hits = cut_lineage(th.map_texts(
         docs.select("doc_id", "text", th.row_key()), _hit_rows(key_filter(marks, "seed"), masks),
         "doc_id bigint, row_key bigint, words binary, seeds array<bigint>, places array<bigint>"), "hits")
-    spots = (hits.select("row_key", F.explode(F.arrays_zip(F.col("seeds").alias("seed"), F.col("places").alias("place"))).alias("spot"))
-             .select("row_key", "spot.seed", "spot.place"))
-    pairs = spots.join(marks, "seed").select("row_key", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+    spots = hits.select("row_key", "seeds", "places").mapInArrow(_spots, "row_key bigint, seed bigint, place bigint")
+    # A document's words are sent once per item, however many shifts there are to try.
+    pairs = (spots.join(marks, "seed").groupBy("row_key", "item")
+             .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts")))
     laid = (pairs.join(known.select("item", "item_id", F.col("words").alias("item_words")), "item")
             .join(hits.select("row_key", "doc_id", "words").dropDuplicates(["row_key"]), "row_key"))
-    found_ = laid.select("doc_id", "row_key", "item_id", "words", "item_words", "shift").mapInArrow(
-        _verify, "doc_id bigint, row_key bigint, item_id bigint, first_word bigint, n_words bigint, n_equal bigint")
-    best = F.max(F.struct("n_words", "n_equal", (-F.col("first_word")).alias("before"))).alias("best")
-    return found_.groupBy("doc_id", "row_key", "item_id").agg(best).select(
-        "doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.n_words", "best.n_equal", "row_key")
+    return laid.select("doc_id", "row_key", "item_id", "words", "item_words", "shifts").mapInArrow(
+        _verify, "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, n_equal bigint, row_key bigint")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

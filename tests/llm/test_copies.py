@@ -146,3 +146,9 @@ def test_benchmark_passages_with_any_words_changed(spark, table, words):
     found = {(r.doc_id, r.item_id) for r in benchmark_overlaps(
         docs, spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id bigint, text string")).collect()}
     assert found == {(i, n) for i, (n, places) in enumerate(cases) if len(places) <= allowed[n]}
+
+
+def test_one_word_repeated_does_not_slow_the_benchmark_search(spark, table):
+    items = spark.createDataFrame([(1, "again " * 30), (2, "so " + "again " * 12)], "item_id bigint, text string")
+    found = benchmark_overlaps(table([(1, "again " * 300_000), (2, "other " * 300_000)]), items).collect()
+    assert {(r.doc_id, r.item_id): (r.first_word, r.n_words, r.n_equal) for r in found} == {(1, 1): (0, 30, 30), (1, 2): (0, 13, 12)}
