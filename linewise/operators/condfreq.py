@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from linewise.functions.text import numeric_value
 
+#: Parts that the keys of one target are spread over when each meets all levels.
+KEY_PARTS = 32
+
 
 def as_number(df: DataFrame, column: str) -> Column:
     """A column as double: NaN and non-numeric text become null."""
@@ -84,6 +87,17 @@ def fit(df: DataFrame, x_cols: list[str], y_cols: list[str], alpha: float = 1.0)
     return model.withColumn("alpha", F.lit(float(alpha)))
 
 
+def each_with_all(keys: DataFrame, levels: DataFrame, on: list[str]) -> DataFrame:
+    """Every row of ``keys`` with every row of ``levels`` that is equal in the columns ``on``.
+
+    These columns may hold few values. The keys are therefore spread over ``KEY_PARTS`` parts, and each part gets
+    its own copy of the levels, which are far fewer than the rows of the result.
+    """
+    part = F.pmod(F.xxhash64(*keys.columns), F.lit(KEY_PARTS)).cast("int").alias("part")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))).alias("part")
+    return keys.select("*", part).join(levels.select("*", copies), [*on, "part"]).drop("part")
+
+
 def _levels(model: DataFrame) -> DataFrame:
     return model.select("target", "y", "n_level", "n_total", "k_levels", "alpha").distinct()
 
@@ -100,7 +114,7 @@ def model_distribution(model: DataFrame, keys: list[str]) -> DataFrame:
     """
     levels = _levels(model)
     seen = _seen_keys(model, keys)
-    grid = (seen.join(levels, "target")
+    grid = (each_with_all(seen, levels, ["target"])
             .join(model.select("target", *keys, "y", "n"), ["target", *keys, "y"], "left"))
     cond = grid.select("target", F.lit(False).alias("marginal"), *keys, "y",
                        ((F.coalesce("n", F.lit(0)) + F.col("alpha"))
@@ -128,7 +142,7 @@ def predict_proba(model: DataFrame, points: DataFrame, keys: list[str],
     levels = _levels(model)
     seen = _seen_keys(model, keys)
     scored = _points_per_target(points, keys, targets).join(seen, ["target", *keys], "left")
-    grid = scored.join(levels, "target").join(
+    grid = each_with_all(scored, levels, ["target"]).join(
         model.select("target", *keys, "y", "n"), ["target", *keys, "y"], "left")
     p_cond = (F.coalesce("n", F.lit(0)) + F.col("alpha")) / (F.col("n_x") + F.col("alpha") * F.col("k_levels"))
     p_marg = (F.col("n_level") + F.col("alpha")) / (F.col("n_total") + F.col("alpha") * F.col("k_levels"))

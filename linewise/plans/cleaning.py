@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.text import pair_file_name
@@ -67,3 +67,23 @@ def cycle_time_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     median and 95th percentile duration (outliers removed as in
     :func:`clean_cycle_times`)."""
     return daily_summary(trimmed_series(read_table(spark, tables_dir, "legacy_cycles")))
+
+
+def weekly_drift(series: DataFrame) -> DataFrame:
+    """Per name and week (its Monday) of a (name, time, value) series: median, and its change since the week before.
+
+    The week before is the calendar week; if it has no row, the change is null.
+    """
+    weeks = (series.groupBy("name", F.to_date(F.date_trunc("week", "time")).alias("week"))
+             .agg(F.count("*").alias("n"), F.percentile("value", F.lit(0.5)).alias("median_ms")))
+    by_name = Window.partitionBy("name").orderBy("week")
+    follows = F.lag("week").over(by_name) == F.date_sub("week", 7)
+    change = F.col("median_ms") - F.col("prev_median_ms")
+    return (weeks.withColumn("prev_median_ms", F.when(follows, F.lag("median_ms").over(by_name)))
+            .select("name", "week", "n", "median_ms", "prev_median_ms", change.alias("change_ms"),
+                    F.when(F.col("prev_median_ms") > 0, change / F.col("prev_median_ms")).alias("change_ratio")))
+
+
+def cycle_time_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week change of each cycle name's median duration without outliers, to spot wearing stations."""
+    return weekly_drift(trimmed_series(read_table(spark, tables_dir, "legacy_cycles")))

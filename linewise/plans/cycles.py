@@ -88,10 +88,9 @@ def two_run_lifo_latest(samples: DataFrame, signal_map: DataFrame, carried: Data
     first = events.filter(F.col("file_mtime") < cut_ts)
     second = events.filter(F.col("file_mtime") >= cut_ts)
     seed = pairing.latest_per_name(carried)
-    pairs1 = pairing.pair_events(first, "lifo", seed)
-    left_open = pairing.latest_per_name(pairing.open_starts(first, "lifo", seed))
-    pairs2 = pairing.pair_events(second, "lifo", left_open)
-    return pairs1.unionByName(pairs2)
+    match = cut_lineage(pairing.matched(first, "lifo", seed), "match")
+    left_open = pairing.latest_per_name(pairing.open_of(match))
+    return pairing.pairs_of(match).unionByName(pairing.pair_events(second, "lifo", left_open))
 
 
 # ---------------------------------------------------------------- jobs on tables
@@ -171,10 +170,14 @@ def normalize_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_signal_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Last level of every mapped signal (0 when never logged)."""
+    """Last level of every mapped signal (0 when never logged).
+
+    Repeated samples are copies and change no maximum, so the raw samples are
+    aggregated before any shuffle.
+    """
     samples, smap = _tables(spark, tables_dir)
-    norm = signals.normalize_signals(mapped_samples(samples, smap))
-    return signals.last_signal_state(norm, mapped_signals(smap))
+    levels = mapped_samples(samples, smap).withColumn("level", F.coalesce("level", F.lit(0)))
+    return signals.last_signal_state(levels, mapped_signals(smap))
 
 
 def latest_open_start(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["signal_samples", "signal_map", "log_files", "carried_starts", "legacy_cycles",
+TABLES = ["signal_samples", "signal_map", "signal_map_revisions", "log_files", "carried_starts", "legacy_cycles",
           "measurements", "process_steps", "item_categories", "supplier_sites", "makers",
           "agreed_goods", "purchase_results"]
 

@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 import pandas as pd
 from pyspark.sql import functions as F
 
-from linewise.plans import cycles, model
+from linewise.functions.times import parse_time_text
+from linewise.plans import cycles, model, runs
 from linewise.tables import read_table
 
 CUT = dt.datetime(2026, 1, 20, tzinfo=dt.timezone.utc)
@@ -54,6 +55,35 @@ def test_two_run_latest_only_lifo(spark, sf001):
     assert got == want
 
 
+def _held_edges(samples, n):
+    """Edges whose signal then stays at 1 for n samples, with the file of the n-th; in plain Python."""
+    series = defaultdict(dict)
+    for r in samples:
+        series[r.signal][(r.file_mtime.replace(tzinfo=dt.timezone.utc), r.file_path, r.row_no)] = (r.level or 0, r.ts)
+    for signal, rows in series.items():
+        places = sorted(rows)
+        levels = [0] + [rows[p][0] for p in places]
+        for i, place in enumerate(places):
+            if levels[i] == 0 and levels[i + 1:i + 1 + n] == [1] * n and rows[place][1]:
+                yield signal, place, places[i + n - 1], rows[place][1]
+
+
+def test_two_debounced_runs(spark, sf001):
+    samples = (read_table(spark, sf001, "signal_samples").select(
+        "signal", "file_mtime", "file_path", "row_no", "level", parse_time_text(F.col("time_text")).alias("ts")))
+    sides = defaultdict(list)
+    for r in read_table(spark, sf001, "signal_map").collect():
+        sides[r.x].append((r.name, "X"))
+        sides[r.y].append((r.name, "Y"))
+    # An event takes its turn with the file that made it certain, then in the order of the edges' own files.
+    events = [{"name": name, "io": io, "ts": ts, "signal": signal, "row_no": edge[2], "file_mtime": last[0],
+               "file_path": (last[1], edge[0], edge[1])}
+              for signal, edge, last, ts in _held_edges(samples.collect(), 3) for name, io in sides.get(signal, ())]
+    carried = [(r.name, r.x_time) for r in cycles.readable_starts(read_table(spark, sf001, "carried_starts")).collect()]
+    got = Counter((r.name, r.x_time, r.y_time) for r in runs.detector_runs_lifo_debounced(spark, sf001).collect())
+    assert got and got == _python_two_run_lifo(events, carried)
+
+
 def test_split_sizes_and_determinism(spark, sf001):
     df = read_table(spark, sf001, "measurements")
     a = {r.work_id: r.split for r in model.split_units(df, "work_id", seed=1).collect()}

@@ -64,9 +64,23 @@ def test_runs_carry_levels_and_starts(spark, folder):
     assert len(pairs) == 2 and all(p.duration_ms == 1500 for p in pairs)
     opened = spark.read.parquet(f"{incremental.committed_runs(spark, state)[-1]}/open_starts.parquet")
     assert opened.count() == 0
-    ledger = spark.read.parquet(f"{incremental.committed_runs(spark, state)[-1]}/ledger.parquet")
-    assert sorted(r.path for r in ledger.collect()) == ["L1/20260105/a.csv", "L1/20260105/b.csv",
-                                                       "L1/20260105/hdr.csv"]
+    runs = incremental.committed_runs(spark, state)
+    assert sorted(r.path for r in incremental.read_ledger(spark, runs).collect()) == [
+        "L1/20260105/a.csv", "L1/20260105/b.csv", "L1/20260105/hdr.csv"]
+    assert [r.path for r in spark.read.parquet(f"{runs[-1]}/ledger.parquet").collect()] == ["L1/20260105/b.csv"]
+
+
+def test_whole_ledger_is_written_at_times(spark, folder, monkeypatch):
+    monkeypatch.setattr(incremental, "LEDGER_RUNS", 2)
+    root, t0 = folder
+    state = tempfile.mkdtemp(prefix="linewise-state-")
+    for i in range(4):
+        write_log(root, f"L1/20260105/more{i}.csv", "TIME,S.X1,S.Y1", LINES_B, t0 + dt.timedelta(hours=1 + i))
+        assert incremental.run_detector(spark, root, smap(spark), state)
+        assert incremental.run_detector(spark, root, smap(spark), state) is None
+        runs = incremental.committed_runs(spark, state)
+        assert incremental.read_ledger(spark, runs).count() == 3 + i
+        assert incremental.marked(spark, runs[-1], incremental.LEDGER_SO_FAR) == (i % 2 == 1)
 
 
 def test_unreadable_state_fails(spark, folder):
