@@ -15,16 +15,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from linewise.llm import text_hash as th
 from linewise.tables import read_table
 
-#: About so many documents are learnt from, chosen by a hash of their id.
+#: About so many documents are learnt from, chosen by a hash of their id; each language has an equal share.
 SAMPLE_DOCUMENTS = 20_000
-#: The most frequent (language, word) pairs that the model keeps.
+#: The model keeps so many (language, word) pairs, an equal share of the most frequent ones for each language.
 MODEL_WORDS = 100_000
 LONGEST_RUN = 4
 UNKNOWN = "und"
@@ -74,16 +74,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Fit the model on about ``sample`` of the rows of ``docs`` (doc_id, text, lang) with a lang.
 
-    The sample is drawn by a hash of doc_id, so reruns agree. Words are counted
+    The sample is drawn by a hash of doc_id, so reruns agree. Each language has an equal share of the sample and of the
+    words, so a rare one is learnt from all of its documents, if need be. Words are counted
     on the executors; the driver receives at most ``MODEL_WORDS`` counts. Without rows, the
     model knows no language.
     """
     docs = docs.where("lang is not null")
-    share = min(1.0, sample / max(docs.count(), 1))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
+    sizes = docs.groupBy("lang").count().toPandas()     # one row per language, as many as the model has columns
+    if sizes.empty:
+        return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
+    limits = [(lang, math.ceil(min(1.0, sample / len(sizes) / n) * (1 << 20))) for lang, n in sizes.itertuples(index=False)]
+    limits = docs.sparkSession.createDataFrame(limits, "lang string, below int")
+    drawn = docs.join(F.broadcast(limits), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("below"))
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     rows = (th.map_texts(drawn.select("lang", "text"), _count_words, "lang string, word string, n bigint")
             .groupBy("lang", "word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "lang", "word").limit(MODEL_WORDS).toPandas())
+            .withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= max(1, MODEL_WORDS // len(sizes)))
+            .select("lang", "word", "n").toPandas())
     languages = sorted(rows.lang.unique())
     words, runs = {lang: Counter() for lang in languages}, {lang: Counter() for lang in languages}
     for lang, word, n in rows.itertuples(index=False):

@@ -116,6 +116,15 @@ def test_chat_digests_equal_plain_python(spark):
         assert (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) == (len(chats[r.conv_id]), digest(said), len(learnt), digest(learnt))
 
 
+def test_rare_language_is_learnt(table):
+    rows = [(i, f"mada{i % 50} keto{i % 70} sulo{i % 90}", "aa", "s") for i in range(600)]
+    rows += [(1000 + i, f"brix{i} wrunx frinx", "bb", "s") for i in range(3)]
+    model = learn_languages(table(rows), sample=40)
+    assert model.languages == ["aa", "bb"]
+    found = predict_languages(table([(1, "wrunx brix1 frinx", None, "s"), (2, "mada7 keto3 sulo1", None, "s")]), model)
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "bb", 2: "aa"}
+
+
 def test_languages_of_unseen_texts(table):
     rng = random.Random(5)
     stems = {"aa": "ba be bi bo".split(), "bb": "zu zo xu be".split()}
