@@ -31,7 +31,7 @@ DEFAULT_RUN_CUT = dt.datetime(2026, 1, 20, 0, 0, tzinfo=dt.timezone.utc)
 # ---------------------------------------------------------------- building blocks
 
 def mapped_samples(samples: DataFrame, signal_map: DataFrame) -> DataFrame:
-    """Only the samples of signals some cycle uses (exact text match).
+    """Only the samples, or runs of samples, of signals some cycle uses (exact text match).
 
     Edges are found per signal, so dropping unmapped signals before any
     shuffle changes no result and removes most of the rows.
@@ -43,11 +43,9 @@ def signal_events(samples: DataFrame, signal_map: DataFrame, debounce_n: int = 1
                   initial: DataFrame | None = None) -> DataFrame:
     """X/Y events of every cycle name from raw samples."""
     sides = signal_sides(signal_map)
-    mapped = mapped_samples(samples, signal_map)
-    norm = signals.normalize_signals(mapped, parse_time=False)
-    edges = (signals.debounced_edges(norm, debounce_n, initial) if debounce_n > 1
-             else signals.rising_edges(norm, initial, raw=mapped))
-    return edges_to_events(edges, sides)
+    # Runs first: should the map be too large to broadcast, this join shuffles runs, not samples.
+    runs = mapped_samples(signals.level_runs(samples), signal_map)
+    return edges_to_events(signals.debounced_edges(runs, debounce_n, initial), sides)
 
 
 def detect_cycles(samples: DataFrame, signal_map: DataFrame, policy: str = "fifo",
@@ -147,15 +145,13 @@ def open_start_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rising_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every 0-to-1 transition of every logged signal."""
     samples = read_table(spark, tables_dir, "signal_samples")
-    norm = signals.normalize_signals(samples, parse_time=False)
-    return signals.edge_report(signals.rising_edges(norm, raw=samples))
+    return signals.edge_report(signals.rising_edges(signals.level_runs(samples)))
 
 
 def debounced_edges(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Rising edges that hold at 1 for n samples."""
     samples = read_table(spark, tables_dir, "signal_samples")
-    norm = signals.normalize_signals(samples, parse_time=False)
-    return signals.edge_report(signals.debounced_edges(norm, n))
+    return signals.edge_report(signals.debounced_edges(signals.level_runs(samples), n))
 
 
 def signal_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,8 +185,7 @@ def latest_open_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signal_edge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rising edges per signal and day."""
     samples = read_table(spark, tables_dir, "signal_samples")
-    edges = signals.rising_edges(signals.normalize_signals(samples, parse_time=False), raw=samples)
-    return signals.signal_edge_counts(edges)
+    return signals.signal_edge_counts(signals.rising_edges(signals.level_runs(samples)))
 
 
 def signal_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,9 +216,9 @@ def signal_chatter_report(spark: SparkSession, tables_dir: str, n: int = 3) -> D
     (the debounce rule); many short edges point at a chattering input.
     """
     samples = read_table(spark, tables_dir, "signal_samples")
-    norm = signals.normalize_signals(samples, parse_time=False)
-    edges = signals.rising_edges(norm, raw=samples).select("signal", "file_path", "row_no", "ts")
-    held = (signals.debounced_edges(norm, n).select("signal", "file_path", "row_no")
+    runs = signals.level_runs(samples)
+    edges = signals.rising_edges(runs).select("signal", "file_path", "row_no", "ts")
+    held = (signals.debounced_edges(runs, n).select("signal", "file_path", "row_no")
             .withColumn("_held", F.lit(1)))
     flagged = edges.join(held, ["signal", "file_path", "row_no"], "left")
     return (flagged.groupBy("signal", F.to_date("ts").alias("day"))

@@ -82,6 +82,35 @@ def test_debounced_edges(spark, files):
     assert edge_positions(signals.debounced_edges(norm, 3), files) == [3]
 
 
+def test_a_steady_signal_is_one_run(spark):
+    runs = signals.level_runs(samples_df(spark, [0] * 400 + [1] * 500).coalesce(1)).collect()
+    assert sorted((r.row_no, r.last_row, r.level) for r in runs) == [(0, 399, 0), (400, 899, 1)]
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 5])
+def test_edges_of_runs_in_pieces(spark, n):
+    """Lines that are missing, repeated or out of order, in batches that cut runs to pieces."""
+    rng = random.Random(n)
+    files = [30, 1, 2, 1, 40]
+    levels = [rng.choice([0, 1, 1, 1, None, 2]) if rng.random() < 0.5 else 1 for _ in range(sum(files))]
+    samples = samples_df(spark, levels, files=files)
+    lines = [row for row in samples.collect() if row.row_no % 7 != 6]
+    repeated = lines + [row for row in lines if rng.random() < 0.4]
+    rng.shuffle(repeated)
+    shuffled = spark.createDataFrame(lines + repeated, samples.schema)
+    kept = [row.level or 0 for row in lines]
+    places = [(row.file_path, row.row_no) for row in lines]
+    want = [places[i] for i in range(len(kept) - n + 1) if (i == 0 or kept[i - 1] == 0) and kept[i:i + n] == [1] * n]
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "9")
+    try:
+        edges = signals.debounced_edges(signals.level_runs(shuffled), n).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert sorted((e.file_path, e.row_no) for e in edges) == sorted(want)
+    assert all(e.ts is not None for e in edges)
+
+
 def test_debounce_one_is_plain_edges(spark):
     norm = signals.normalize_signals(samples_df(spark, [0, 1, 0, 1]))
     assert edge_positions(signals.debounced_edges(norm, 1)) == [1, 3]
