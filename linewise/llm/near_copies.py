@@ -8,6 +8,11 @@ weights and under a common rank, which takes time in proportion to the number
 of shingles plus the number of darts caught. Per coordinate the lowest dart
 caught is the signature; two documents agree there with a probability equal to
 their similarity.
+
+Documents that agree in a whole band of coordinates share a bucket. In a large
+bucket, all are first compared with one of them, which joins most groups of
+copies. Where that leaves several groups in a bucket, all pairs between them are
+compared, block by block.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.llm import text_hash as th
@@ -30,12 +35,15 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
 COORDINATES = BANDS * BAND_ROWS
-#: In a bucket of up to this many members, all are compared with each other.
+#: In a bucket of up to this many members, all are compared with each other at once.
 SMALL_BUCKET = 8
 #: Pairs that agree in fewer coordinates are not compared. At a similarity of 0.8, 1 pair in 10,000 does.
 MIN_AGREEING = 50
-#: A member of a large bucket that agrees this often with another document has found its group.
-SETTLED = 72
+#: Shingles of a block of documents; a document counts as ``LEAST_SHINGLES`` at least, so that a block has 512 documents at most.
+BLOCK_SHINGLES = 1 << 20
+LEAST_SHINGLES = 1 << 11
+#: Columns of the matrix of documents by shingles that are multiplied at once.
+MATRIX_COLUMNS = 4096
 
 
 def shingles(words: th.Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -115,13 +123,11 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         words = th.split_words(batch.column("text"))
         whole = th.text_hashes(words)
         signatures = dart_signatures(*weigh(*shingles(words)), len(batch))
-        # A band's key mixes its coordinates and number. Keys of two neighbouring bands
-        # together split a large bucket into closer groups.
+        # A band's key mixes its coordinates and number.
         keys = np.zeros((len(batch), BANDS), np.uint64)
         for i in range(BAND_ROWS):
             keys = th.mix(keys + signatures[:, i::BAND_ROWS])
         keys = th.mix(keys + np.arange(BANDS, dtype=np.uint64))
-        keys = np.hstack([keys, th.mix(keys * np.uint64(3) + np.roll(keys, 1, axis=1))])
         full = words.counts > 0
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id").cast(pa.int64()),
@@ -129,7 +135,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             "key": th.signed(th.mix(th.id_hashes(batch.column("doc_id")) ^ whole)),
             "content": th.signed(whole),
             "n_words": pa.array(words.counts, pa.int64()),
-            "bands": th.lists(th.signed(keys[full].reshape(-1)), np.concatenate([[0], np.cumsum(full * 2 * BANDS)])),
+            "bands": th.lists(th.signed(keys[full].reshape(-1)), np.concatenate([[0], np.cumsum(full * BANDS)])),
             "darts": th.lists(pa.array(signatures[full].reshape(-1).astype(np.uint32).view(np.int32)),
                               np.concatenate([[0], np.cumsum(full * COORDINATES)])),
         })
@@ -172,47 +178,100 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(alike)
 
 
+def shared_shingles(lists: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles, repeats counted, the documents ``left`` share with the documents ``right``."""
+    sizes = np.array([len(x) // 4 for x in lists])
+    row = np.repeat(np.arange(len(lists)), sizes)
+    values = np.frombuffer(b"".join(lists), np.uint32).astype(np.uint64)
+    # The second occurrence in a document can only be shared with a second one.
+    place = np.arange(len(values))
+    first = np.concatenate([[True], (row[1:] != row[:-1]) | (values[1:] != values[:-1])])
+    occurrence = place - np.maximum.accumulate(np.where(first, place, 0))
+    _, column, times = np.unique(values << np.uint64(32) | occurrence.astype(np.uint64), return_inverse=True, return_counts=True)
+    row, column = row[times[column] > 1], column[times[column] > 1]
+    column = np.unique(column, return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(left), len(right)))
+    for low in range(0, int(column.max(initial=-1)) + 1, MATRIX_COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + MATRIX_COLUMNS]))
+        holds = np.zeros((len(lists), MATRIX_COLUMNS), np.float32)
+        holds[row[part], column[part] - low] = 1
+        shared += holds[left] @ holds[right].T
+    return shared
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links (row, column) of a boolean matrix that connect all that its links connect, without circles."""
+    kept, rows, columns = [], np.ones(linked.shape[0], bool), np.ones(linked.shape[1], bool)
+    for start in range(len(rows)):
+        waiting = [start] if rows[start] else []
+        rows[start] = False
+        while waiting:
+            i = waiting.pop()
+            for j in np.flatnonzero(linked[i] & columns).tolist():
+                columns[j] = False
+                more = np.flatnonzero(linked[:, j] & rows).tolist()
+                rows[more] = False
+                kept += [(i, j), *((k, j) for k in more)]
+                waiting += more
+    return kept
+
+
+def _block_links(members: pa.Table) -> pa.Table:
+    """Links between the groups of two blocks of a bucket, as pairs of roots."""
+    block, root = members["block"].to_numpy(), members["root"].to_numpy()
+    left, right = (np.flatnonzero(block == members[side][0].as_py()) for side in ("left", "right"))
+    lists = members["shingles"].to_pylist()
+    sizes = np.array([len(x) // 4 for x in lists])
+    shared = shared_shingles(lists, left, right)
+    alike = shared / (sizes[left][:, None] + sizes[right] - shared) >= SIMILARITY
+    links = np.array(spanning_links(alike & (root[left][:, None] != root[right])), np.int64).reshape(-1, 2)
+    return pa.table({"a": root[left[links[:, 0]]], "b": root[right[links[:, 1]]]})
+
+
 def _bucket_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of documents to compare, from rows of ``key`` and ``band``; also the keys of large buckets.
+    """Pairs of documents to compare first, from rows of ``key`` and ``band``; also the keys of large buckets.
 
-    In small buckets each meets each. In a large one, members meet the one that shares most buckets with others: the
-    centre of a group of copies shares buckets with all of them. So the pairs grow with the rows.
+    In small buckets each meets each; in a large one, all meet the one with the least key.
     """
-    buckets = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("hub")).where("n > 1")
     shared = cut_lineage(members.join(buckets, "band"), "buckets")
     few = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("band").agg(F.collect_list("key").alias("keys"))
     each = few.select("keys", F.explode("keys").alias("a")).select("a", F.explode("keys").alias("b")).where("a < b")
     large = shared.where(F.col("n") > SMALL_BUCKET)
-    reach = shared.groupBy("key").agg(F.sum("n").alias("reach"))
-    hubs = large.join(reach, "key").groupBy("band").agg(F.max(F.struct("reach", "key"))["key"].alias("hub"))
-    central = (large.join(hubs, "band").where("key <> hub")
-               .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")))
+    central = large.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b"))
     return each.union(central).distinct(), large.select("key").distinct()
 
 
-def _agreements(pairs: DataFrame, darts: DataFrame) -> DataFrame:
-    """The pairs whose signatures agree in ``MIN_AGREEING`` coordinates or more, with their number ``n``."""
+def _agreeing(pairs: DataFrame, darts: DataFrame) -> DataFrame:
+    """The pairs whose signatures agree in ``MIN_AGREEING`` coordinates or more."""
     agreeing = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
     return (pairs.join(darts.select(F.col("key").alias("a"), F.col("darts").alias("of_a")), "a")
             .join(darts.select(F.col("key").alias("b"), F.col("darts").alias("of_b")), "b")
-            .select("a", "b", agreeing.alias("n")).where(F.col("n") >= MIN_AGREEING))
+            .where(agreeing >= MIN_AGREEING).select("a", "b"))
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents whose signatures agree often enough.
+def _links_between_groups(signed: DataFrame, roots: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Links between documents of a large bucket that are in different groups so far, as pairs of roots.
 
-    Documents made from one template fill large buckets, whose centre says nothing about two of them that have more
-    than the template in common. Members of large buckets that have not found their group are therefore also put into a
-    bucket for each single dart: the template's darts are common to all, but what two of them share beyond it makes small buckets.
+    Members are put into blocks by group, and every two blocks that hold more than one group are compared in
+    a task of their own. A bucket whose members are all in one group has nothing left to find.
     """
-    darts = signed.select("key", "darts")
-    first, crowded = _bucket_pairs(signed.select("key", F.explode("bands").alias("band")))
-    close = cut_lineage(_agreements(first, darts), "close")
-    found = close.where(F.col("n") >= SETTLED)
-    alone = crowded.join(found.select(F.col("a").alias("key")).union(found.select("b")).distinct(), "key", "left_anti")
-    single = darts.join(alone, "key", "left_semi").select("key", F.posexplode("darts").alias("place", "dart"))
-    second, _ = _bucket_pairs(single.select("key", F.xxhash64("place", "dart").alias("band")))
-    return close.select("a", "b").union(_agreements(second, darts).select("a", "b")).distinct()
+    members = (signed.join(roots.withColumnRenamed("node", "key"), "key", "left")
+               .select("key", "n_words", F.coalesce("root", "key").alias("root"), F.explode("bands").alias("band")))
+    groups = (F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed = members.groupBy("band").agg(F.count("*").alias("n"), *groups).where((F.col("n") > SMALL_BUCKET) & (F.col("low") < F.col("high")))
+    before = Window.partitionBy("band").orderBy("root", "key").rowsBetween(Window.unboundedPreceding, 0)
+    block = F.floor(F.sum(F.greatest("n_words", F.lit(LEAST_SHINGLES))).over(before) / BLOCK_SHINGLES)
+    placed = cut_lineage(members.join(mixed.select("band"), "band").select("band", "key", "root", block.alias("block")), "blocks")
+    blocks = placed.groupBy("band", "block").agg(*groups)
+    left = blocks.select("band", F.col("block").alias("left"), "low")
+    right = blocks.select("band", F.col("block").alias("right"), "high")
+    meetings = left.join(right, "band").where("left <= right and low < high")
+    asked = meetings.select("band", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+    return (placed.join(asked, ["band", "block"]).join(shingled, "key")
+            .groupBy("band", "left", "right").applyInArrow(_block_links, "a bigint, b bigint"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -234,9 +293,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts = cut_lineage(signed.where("n_words > 0").groupBy("content", "n_words")
                         .agg(F.min(F.struct("doc_id", "key")).alias("least"))
                         .select("content", "n_words", "least.doc_id", "least.key"), "texts")
-    once = signed.select("key", "bands", "darts").join(texts.select("key"), "key", "left_semi").dropDuplicates(["key"])
-    pairs = cut_lineage(_candidates(cut_lineage(once, "distinct")), "pairs")
-    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    once = cut_lineage(signed.select("key", "n_words", "bands", "darts").join(texts.select("key"), "key", "left_semi")
+                       .dropDuplicates(["key"]), "distinct")
+    first, crowded = _bucket_pairs(once.select("key", F.explode("bands").alias("band")))
+    pairs = cut_lineage(_agreeing(first, once.select("key", "darts")), "pairs")
+    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(crowded).distinct()
     shingled = (th.map_texts(
         docs.select("doc_id", "text"), _shingle_rows(key_filter(ends, "key")), "key bigint, shingles binary")
         .join(ends, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles")))
@@ -245,7 +306,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
              .join(shingled.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
              .mapInArrow(_links, "a bigint, b bigint"))
     roots = connected_components(links)
-    grouped = texts.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    merged = connected_components(_links_between_groups(once, roots, shingled)).toDF("root", "merged")
+    grouped = (texts.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+               .join(merged, "root", "left").withColumn("root", F.coalesce("merged", "root")))
     least = grouped.groupBy("root").agg(F.min(F.struct("doc_id", "key")).alias("least"))
     classes = cut_lineage(grouped.join(least, "root").select(
         "content", "n_words", F.col("least.doc_id").alias("class_id"), F.col("least.key").alias("first_key")), "classes")
