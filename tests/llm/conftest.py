@@ -13,11 +13,26 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 SCHEMA = "doc_id bigint, text string, lang string, source string, key string, n bigint"
 
 
+def word_maker():
+    rng = random.Random(7)
+    return lambda n: ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
+
+
 @pytest.fixture(scope="session")
 def words():
     """A maker of random words, the same in every run."""
-    rng = random.Random(7)
-    return lambda n: ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
+    return word_maker()
+
+
+@pytest.fixture(scope="session")
+def chained_pages():
+    """Pages of one template in 40 chains of 4: neighbours in a chain are 0.84 alike, all other pages 0.71."""
+    words, pages = word_maker(), []
+    template = words(300)
+    for _ in range(40):
+        parts = [words(30) for _ in range(5)]
+        pages += [" ".join(template + parts[k] + parts[k + 1]) for k in range(4)]
+    return pages
 
 
 @pytest.fixture(scope="session")

@@ -52,13 +52,9 @@ def test_near_copies_among_pages_of_one_template(table, words):
     assert all(found[i] == i or (found[i], i) in alike for i in found)
 
 
-def test_no_link_is_lost_in_large_buckets(table, words, monkeypatch):
-    template, pages = words(300), []
-    for _ in range(40):
-        parts = [words(30) for _ in range(5)]
-        pages += [template + parts[k] + parts[k + 1] for k in range(4)]   # neighbours are 0.84 alike, all others 0.71
-    docs = table([(i, " ".join(page)) for i, page in enumerate(pages)])
-    expected = {i: i - i % 4 for i in range(len(pages))}
+def test_no_link_is_lost_in_large_buckets(table, chained_pages, monkeypatch):
+    docs = table(list(enumerate(chained_pages)))
+    expected = {i: i - i % 4 for i in range(len(chained_pages))}
     assert {r.doc_id: r.class_id for r in near_copies(docs).collect()} == expected
     monkeypatch.setattr("linewise.llm.near_copies.BLOCK_SHINGLES", 50 << 11)
     assert {r.doc_id: r.class_id for r in near_copies(docs).collect()} == expected

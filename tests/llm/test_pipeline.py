@@ -35,6 +35,11 @@ def test_documents_without_language_labels_stay(spark, table, words, tmp_path):
     assert corpus_pipeline.known_language(spark, table([]), str(tmp_path)).count() == 0
 
 
+def test_one_page_of_each_chain_of_near_copies_stays(spark, table, chained_pages, tmp_path):
+    kept = corpus_pipeline.without_near_copies(spark, table(list(enumerate(chained_pages))), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, len(chained_pages), 4))
+
+
 def test_stages_decide_by_row_not_by_id(spark, table, words, tmp_path):
     leak, copied = " ".join(words(30)), " ".join(words(50))
     clean = [" ".join(words(40)) for _ in range(6)]
