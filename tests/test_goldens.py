@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from linewise.functions.text import category_parts
 from linewise.operators import condfreq, pairing, profiling, signals, trimming
 from linewise.operators.ranking import paginate
 from linewise.operators.signal_map import SignalMapError, signal_sides
+from linewise.session import short_rows
 from linewise.sources.logfiles import recent_files
 
 T0 = dt.datetime(2026, 1, 5, 8, 0, 0)
@@ -87,6 +89,25 @@ def test_a_steady_signal_is_one_run(spark):
     assert sorted((r.row_no, r.last_row, r.level) for r in runs) == [(0, 399, 0), (400, 899, 1)]
 
 
+@pytest.mark.parametrize("most_rows,batches", [("50", [50, 50]), ("0", [1] * 100)])
+def test_short_rows_are_batched_by_number(spark, most_rows, batches):
+    """The limit on bytes only holds where there is none on rows."""
+    def sizes(parts):
+        yield from (pa.RecordBatch.from_pydict({"n": [len(part)]}) for part in parts)
+
+    limits = {"spark.sql.execution.arrow.maxRecordsPerBatch": most_rows, "spark.sql.execution.arrow.maxBytesPerBatch": "1b"}
+    before = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, value in limits.items():
+            spark.conf.set(key, value)
+        with short_rows(spark):
+            found = [row.n for row in spark.range(0, 100, 1, 1).mapInArrow(sizes, "n bigint").collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == batches
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 5])
 def test_edges_of_runs_in_pieces(spark, n):
     """Lines that are missing, repeated or out of order, in batches that cut runs to pieces."""
