@@ -108,6 +108,18 @@ def test_short_rows_are_batched_by_number(spark, most_rows, batches):
     assert found == batches
 
 
+def test_runs_are_not_cut_by_the_bytes_of_a_batch(spark):
+    """Bytes are not added up for short samples, and the session's limit on them is back afterwards."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1000b")
+    try:
+        runs = signals.level_runs(samples_df(spark, [0] * 400 + [1] * 500).coalesce(1)).count()
+        assert (runs, spark.conf.get(limit)) == (2, "1000b")
+    finally:
+        spark.conf.set(limit, before)
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 5])
 def test_edges_of_runs_in_pieces(spark, n):
     """Lines that are missing, repeated or out of order, in batches that cut runs to pieces."""
