@@ -37,8 +37,6 @@ BAND_ROWS = 4
 COORDINATES = BANDS * BAND_ROWS
 #: In a bucket of up to this many members, all are compared with each other at once.
 SMALL_BUCKET = 8
-#: Pairs that agree in fewer coordinates are not compared. At a similarity of 0.8, 1 pair in 10,000 does.
-MIN_AGREEING = 50
 #: Shingles of a block of documents; a document counts as ``LEAST_SHINGLES`` at least, so that a block has 512 documents at most.
 BLOCK_SHINGLES = 1 << 20
 LEAST_SHINGLES = 1 << 11
@@ -136,8 +134,6 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             "content": th.signed(whole),
             "n_words": pa.array(words.counts, pa.int64()),
             "bands": th.lists(th.signed(keys[full].reshape(-1)), np.concatenate([[0], np.cumsum(full * BANDS)])),
-            "darts": th.lists(pa.array(signatures[full].reshape(-1).astype(np.uint32).view(np.int32)),
-                              np.concatenate([[0], np.cumsum(full * COORDINATES)])),
         })
 
 
@@ -244,14 +240,6 @@ def _bucket_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return each.union(central).distinct(), large.select("key").distinct()
 
 
-def _agreeing(pairs: DataFrame, darts: DataFrame) -> DataFrame:
-    """The pairs whose signatures agree in ``MIN_AGREEING`` coordinates or more."""
-    agreeing = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
-    return (pairs.join(darts.select(F.col("key").alias("a"), F.col("darts").alias("of_a")), "a")
-            .join(darts.select(F.col("key").alias("b"), F.col("darts").alias("of_b")), "b")
-            .where(agreeing >= MIN_AGREEING).select("a", "b"))
-
-
 def _links_between_groups(signed: DataFrame, roots: DataFrame, shingled: DataFrame) -> DataFrame:
     """Links between documents of a large bucket that are in different groups so far, as pairs of roots.
 
@@ -289,14 +277,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     signed = cut_lineage(th.map_texts(
         docs.select("doc_id", "text", th.row_key()), _signature_rows,
-        "doc_id bigint, row_key bigint, key bigint, content bigint, n_words bigint, bands array<bigint>, darts array<int>"), "signatures")
+        "doc_id bigint, row_key bigint, key bigint, content bigint, n_words bigint, bands array<bigint>"), "signatures")
     texts = cut_lineage(signed.where("n_words > 0").groupBy("content", "n_words")
                         .agg(F.min(F.struct("doc_id", "key")).alias("least"))
                         .select("content", "n_words", "least.doc_id", "least.key"), "texts")
-    once = cut_lineage(signed.select("key", "n_words", "bands", "darts").join(texts.select("key"), "key", "left_semi")
+    once = cut_lineage(signed.select("key", "n_words", "bands").join(texts.select("key"), "key", "left_semi")
                        .dropDuplicates(["key"]), "distinct")
     first, crowded = _bucket_pairs(once.select("key", F.explode("bands").alias("band")))
-    pairs = cut_lineage(_agreeing(first, once.select("key", "darts")), "pairs")
+    pairs = cut_lineage(first, "pairs")
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(crowded).distinct()
     shingled = (th.map_texts(
         docs.select("doc_id", "text"), _shingle_rows(key_filter(ends, "key")), "key bigint, shingles binary")

@@ -52,6 +52,12 @@ def test_near_copies_among_pages_of_one_template(table, words):
     assert all(found[i] == i or (found[i], i) in alike for i in found)
 
 
+def test_copies_whose_signatures_differ_in_many_places(table):
+    text = [f"page9420word{i}" for i in range(49)]      # agrees with its copy in 46 of 80 coordinates
+    docs = table([(1, " ".join(text)), (2, " ".join(changed(text, {20})))])
+    assert {r.doc_id: r.class_id for r in near_copies(docs).collect()} == {1: 1, 2: 1}
+
+
 def test_no_link_is_lost_in_large_buckets(table, chained_pages, monkeypatch):
     docs = table(list(enumerate(chained_pages)))
     expected = {i: i - i % 4 for i in range(len(chained_pages))}
