@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from linewise.functions.times import duration_ms, parse_time_text
 from linewise.operators.carry import advance, load_carry, no_carry
 from linewise.operators.signal_map import edges_to_events, mapped_signals, signal_sides
+from linewise.session import shared_listing
 from linewise.sources.logfiles import copy_hidden, original_path, qualified_root, signal_rows
 
 # The state functions run in Python workers; shipping them by value means
@@ -95,9 +96,11 @@ def detect_edges(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
                      .withColumn("run", F.lit(run_no).cast("bigint")).repartition("name"))
         found.write.mode("overwrite").parquet(target)
 
-    query = (file_rows_stream(spark, root, f"{checkpoint}-copies", wanted, glob, files_per_trigger).writeStream.foreachBatch(take_in)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    rows = file_rows_stream(spark, root, f"{checkpoint}-copies", wanted, glob, files_per_trigger)
+    with shared_listing(spark):
+        query = (rows.writeStream.foreachBatch(take_in)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
 
 
 def match_sequence(opened: list[int], io: np.ndarray, t: np.ndarray, policy: str):
@@ -208,10 +211,11 @@ def open_start_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def run_available(df: DataFrame, sink_dir: str, checkpoint: str, fmt: str = "parquet") -> None:
     """Process everything available now, then stop (one detector run)."""
-    q = (df.writeStream.format(fmt).option("path", sink_dir)
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    with shared_listing(df.sparkSession):
+        q = (df.writeStream.format(fmt).option("path", sink_dir)
+             .option("checkpointLocation", checkpoint).outputMode("append")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
 
 
 def carried_event_rows(carried: DataFrame) -> DataFrame:

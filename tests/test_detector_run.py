@@ -191,3 +191,18 @@ def test_debounced_runs_equal_one_batch(spark, policy):
     detector.detector_runs(spark, root, pairs_map, work, policy, debounce_n=3, files_per_trigger=2)
     found.append(sorted(map(tuple, detector.pairs_table(spark.read.parquet(f"{work}/pairs")).collect())))
     assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    sc = spark.sparkContext
+    most = 4 * sc.defaultParallelism
+    names = [f"{i}.csv" for i in range(most + 40)]
+    for name in names:
+        (tmp_path / name).write_text("TIME")
+    sc.setJobGroup("look up", "look up")
+    files = logfiles.read_log_files(spark, str(tmp_path), names)
+    tracker = sc.statusTracker()
+    tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup("look up") for stage in tracker.getJobInfo(job).stageIds]
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert max(tasks) <= most
+    assert files.count() == len(names)
